@@ -1,0 +1,69 @@
+"""Comparison of a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sigwatch.functions.times import instant_to_utc_wall
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def spark_rows(df: DataFrame) -> list[tuple]:
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.TimestampType):
+            c = instant_to_utc_wall(c)
+        cols.append(c.alias(f.name))
+    return [tuple(_norm(x) for x in r) for r in df.select(*cols).collect()]
+
+
+def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    return names, [tuple(_norm(x) for x in r) for r in res.fetchall()]
+
+
+def assert_same(df: DataFrame, con, sql: str) -> None:
+    names, expected = duck_rows(con, sql)
+    assert df.columns == names, (df.columns, names)
+    got = spark_rows(df)
+    ce, cg = Counter(expected), Counter(got)
+    missing = ce - cg
+    extra = cg - ce
+    assert not missing and not extra, (
+        f"{len(got)} rows vs {len(expected)} expected; "
+        f"missing {list(missing.items())[:5]}; extra {list(extra.items())[:5]}")
