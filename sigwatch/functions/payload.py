@@ -94,7 +94,7 @@ def strict_time(v: Column) -> Column:
     as_text = F.try_variant_get(v, "$", "string")
     from_int = times.millis_to_instant(F.when(kind == "BIGINT", times_in_range(F.try_variant_get(v, "$", "bigint"))))
     from_digits = times.millis_to_instant(
-        F.when(as_text.rlike(r"^[0-9]+$"), times_in_range(as_text.try_cast("long"))))
+        F.when(as_text.rlike(r"^[0-9]+\z"), times_in_range(as_text.try_cast("long"))))
     from_iso = times.iso_to_instant(as_text)
     return (
         F.when(_is_json_null(v), F.lit(None).cast("timestamp"))

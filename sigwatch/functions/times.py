@@ -34,7 +34,7 @@ def integer_millis(text: Column) -> Column:
     Text that is not a plain integer (decimals, ISO dates, words, spaces)
     gives null rather than an error, and no floating-point step is involved.
     """
-    as_long = F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("long"))
+    as_long = F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("long"))
     return F.when((as_long >= MIN_MILLIS) & (as_long <= MAX_MILLIS), as_long)
 
 
@@ -107,7 +107,7 @@ def instant_diff_seconds(later: Column, earlier: Column) -> Column:
 # yyyy-MM-dd, or yyyy-MM-ddTHH:mm[:ss][.fraction][Z|+hh|+hhmm|+hh:mm].
 ISO_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:T(\d{2}:\d{2})(?::(\d{2}))?(?:\.(\d+))?(Z|[+-]\d{2}(?::?\d{2})?)?)?$"
+    r"(?:T(\d{2}:\d{2})(?::(\d{2}))?(?:\.(\d+))?(Z|[+-]\d{2}(?::?\d{2})?)?)?\z"
 )
 
 
