@@ -20,9 +20,6 @@ from pyspark.sql import types as T
 from sigwatch.functions import times
 from sigwatch.schemas import Field
 
-# JSON white space (space, tab, line feed, carriage return).
-_JSON_WS_EDGES = r"^[ \t\n\r]+|[ \t\n\r]+$"
-
 CORRUPT = "_corrupt"
 
 # Reject reasons of the strict decoders, in the order they are tested.
@@ -47,7 +44,7 @@ def payload_text(value: Column) -> Column:
 
 
 def trim_json_ws(text: Column) -> Column:
-    return F.regexp_replace(text, _JSON_WS_EDGES, "")
+    return F.trim(text, F.lit(" \t\n\r"))
 
 
 def lenient_struct(text: Column, fields: list[Field]) -> Column:
@@ -56,9 +53,9 @@ def lenient_struct(text: Column, fields: list[Field]) -> Column:
     return F.from_json(text, schema)
 
 
-def lenient_columns(text: Column, fields: list[Field]) -> list[Column]:
-    """Snake-case columns decoded leniently; times become instants."""
-    parsed = lenient_struct(text, fields)
+def lenient_columns(parsed: Column, fields: list[Field]) -> list[Column]:
+    """Snake-case columns from a lenient parse (a column holding ``lenient_struct``);
+    times become instants."""
     out = []
     for f in fields:
         raw = parsed.getField(f.wire)
@@ -75,12 +72,11 @@ def strict_struct(text: Column, fields: list[Field]) -> Column:
     return F.from_json(text, schema, STRICT_OPTIONS)
 
 
-def _variant_kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def kind_column(f: Field) -> str:
+    return f"_kind_{f.wire}"
 
 
-def _is_nested(v: Column) -> Column:
-    kind = _variant_kind(v)
+def _is_nested(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
@@ -88,11 +84,13 @@ def _is_json_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v)
 
 
-def strict_time(v: Column) -> Column:
-    """Instant of a strictly decoded time value (null for null or missing)."""
-    kind = _variant_kind(v)
+def strict_time(v: Column, kind: Column) -> Column:
+    """Instant of a strictly decoded time value (null for null or missing).
+
+    ``kind`` is the value's variant type name (``schema_of_variant``).
+    """
     as_text = F.try_variant_get(v, "$", "string")
-    from_int = times.millis_to_instant(F.when(kind == "BIGINT", times_in_range(F.try_variant_get(v, "$", "bigint"))))
+    from_int = times.millis_to_instant(times_in_range(F.try_variant_get(v, "$", "bigint")))
     from_digits = times.millis_to_instant(
         F.when(as_text.rlike(r"^[0-9]+\z"), times_in_range(as_text.try_cast("long"))))
     from_iso = times.iso_to_instant(as_text)
@@ -107,24 +105,51 @@ def times_in_range(ms: Column) -> Column:
     return F.when((ms >= times.MIN_MILLIS) & (ms <= times.MAX_MILLIS), ms)
 
 
-def _time_ok(v: Column) -> Column:
-    return _is_json_null(v) | strict_time(v).isNotNull()
+PARSED = "_parsed"
+TEXT = "_text"
+KEYS = "_keys"
 
 
-def strict_reason(value: Column, fields: list[Field]) -> Column:
-    """First reason to reject a message under strict decoding, else null."""
-    text = payload_text(value)
-    trimmed = trim_json_ws(text)
-    parsed = strict_struct(text, fields)
+def time_column(f: Field) -> str:
+    return f"_time_{f.wire}"
+
+
+TRIMMED = "_trimmed"
+
+
+def parse_strict(messages, fields: list[Field], keep: list[str]):
+    """Adds, once each: the message text, its trimmed form, its strict parse,
+    its top-level keys, the variant type of each known key and the instant
+    of each time key.
+
+    Later projections refer to these columns instead of repeating the work.
+    """
+    staged = messages.select(*keep, "value", payload_text(F.col("value")).alias(TEXT))
+    parsed = staged.select(*keep, "value", TEXT, trim_json_ws(F.col(TEXT)).alias(TRIMMED),
+                           strict_struct(F.col(TEXT), fields).alias(PARSED),
+                           F.json_object_keys(F.col(TEXT)).alias(KEYS))
+    base = [*keep, "value", TEXT, TRIMMED, PARSED, KEYS]
+    kinds = parsed.select(*base, *[
+        F.schema_of_variant(F.col(PARSED).getField(f.wire)).alias(kind_column(f)) for f in fields])
+    kind_cols = [kind_column(f) for f in fields]
+    return kinds.select(*base, *kind_cols, *[
+        strict_time(F.col(PARSED).getField(f.wire), F.col(kind_column(f))).alias(time_column(f))
+        for f in fields if f.is_time])
+
+
+def strict_reason(fields: list[Field]) -> Column:
+    """First reason to reject a parsed message (see ``parse_strict``), else null."""
+    value, trimmed, parsed = F.col("value"), F.col(TRIMMED), F.col(PARSED)
     known = F.array(*[F.lit(f.wire) for f in fields])
-    unknown = F.size(F.array_except(F.json_object_keys(text), known)) > 0
+    unknown = F.size(F.array_except(F.col(KEYS), known)) > 0
     nested = F.lit(False)
     for f in fields:
-        nested = nested | F.coalesce(_is_nested(parsed.getField(f.wire)), F.lit(False))
+        nested = nested | F.coalesce(_is_nested(F.col(kind_column(f))), F.lit(False))
     bad_time = F.lit(False)
     for f in fields:
         if f.is_time:
-            bad_time = bad_time | ~_time_ok(parsed.getField(f.wire))
+            v = parsed.getField(f.wire)
+            bad_time = bad_time | ~(_is_json_null(v) | F.col(time_column(f)).isNotNull())
     malformed = (
         (trimmed == "")
         | ~trimmed.startswith("{")
@@ -140,13 +165,15 @@ def strict_reason(value: Column, fields: list[Field]) -> Column:
     )
 
 
-def strict_columns(value: Column, fields: list[Field]) -> list[Column]:
-    """Snake-case columns of an accepted message; meaningful only when accepted."""
-    parsed = strict_struct(payload_text(value), fields)
+def strict_columns(fields: list[Field]) -> list[Column]:
+    """Snake-case columns of a parsed message; meaningful only when accepted."""
+    parsed = F.col(PARSED)
     out = []
     for f in fields:
-        v = parsed.getField(f.wire)
-        col = strict_time(v) if f.is_time else F.try_variant_get(v, "$", "string")
+        if f.is_time:
+            col = F.col(time_column(f))
+        else:
+            col = F.try_variant_get(parsed.getField(f.wire), "$", "string")
         out.append(col.alias(f.column))
     return out
 

@@ -15,6 +15,15 @@ from sigwatch.schemas import fields_for
 MESSAGE_ID = ["partition", "offset"]
 
 
+def behind_barrier(df: DataFrame, columns: list) -> DataFrame:
+    """Projects ``columns`` through a one-row generator.
+
+    Filters on these columns then stay above the projection instead of
+    being pushed down and evaluating the payload parse a second time.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def decode_lenient(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """One row per message, none dropped; unreadable fields are null.
 
@@ -22,36 +31,59 @@ def decode_lenient(messages: DataFrame, topic: str, keep: list[str] | None = Non
     """
     keep = MESSAGE_ID if keep is None else keep
     fields = fields_for(topic)
-    text = payload.payload_text(F.col("value"))
-    return messages.select(*keep, *payload.lenient_columns(text, fields))
+    parsed = messages.select(
+        *keep, payload.lenient_struct(payload.payload_text(F.col("value")), fields).alias("_parsed"))
+    return behind_barrier(parsed, [*[F.col(c) for c in keep], *payload.lenient_columns(F.col("_parsed"), fields)])
+
+
+def judge(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
+    """Strict verdict per message: the kept columns, ``value``, ``reason``
+    (null when accepted) and the decoded fields.
+
+    The payload is parsed once; reason and fields are read from that parse.
+    The verdict is one wide row behind a generator, so that filters on
+    ``reason`` are applied to it instead of being pushed down onto a second
+    parse of the payload.
+    """
+    keep = MESSAGE_ID if keep is None else keep
+    fields = fields_for(topic)
+    parsed = payload.parse_strict(messages, fields, keep)
+    verdict = F.struct(*[F.col(c) for c in keep], F.col("value"), F.col(payload.TEXT).alias("text"),
+                       payload.strict_reason(fields).alias("reason"), *payload.strict_columns(fields))
+    return parsed.select(F.inline(F.array(verdict)))
 
 
-def with_reject_reason(messages: DataFrame, topic: str) -> DataFrame:
+def with_reject_reason(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Adds ``reason``, the strict decoder's first reject reason (null if accepted)."""
-    return messages.withColumn("reason", payload.strict_reason(F.col("value"), fields_for(topic)))
+    return judge(messages, topic, keep)
+
+
+def accepted_rows(judged: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
+    keep = MESSAGE_ID if keep is None else keep
+    columns = [f.column for f in fields_for(topic)]
+    return judged.where(F.col("reason").isNull()).select(*keep, *columns)
+
+
+def rejected_rows(judged: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    keep = MESSAGE_ID if keep is None else keep
+    return judged.where(F.col("reason").isNotNull()).select(*keep, F.col("text").alias("value"), "reason")
 
 
 def decode_strict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Messages the strict decoder accepts, with their decoded fields."""
-    keep = MESSAGE_ID if keep is None else keep
-    fields = fields_for(topic)
-    judged = with_reject_reason(messages, topic)
-    return judged.where(F.col("reason").isNull()).select(
-        *keep, *payload.strict_columns(F.col("value"), fields))
+    return accepted_rows(judge(messages, topic, keep), topic, keep)
 
 
 def quarantine(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Messages the strict decoder rejects, each with one reason and its text."""
-    keep = MESSAGE_ID if keep is None else keep
-    judged = with_reject_reason(messages, topic)
-    return judged.where(F.col("reason").isNotNull()).select(
-        *keep, payload.payload_text(F.col("value")).alias("value"), "reason")
+    return rejected_rows(judge(messages, topic, keep), keep)
 
 
 def split_strict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected messages from one judged input.
+    """Accepted and rejected messages from one verdict.
 
-    Callers that write both sides of a micro-batch should persist
-    ``messages`` first so the payload is parsed once.
+    Callers that write both sides of a micro-batch should persist the
+    verdict (``judge``) first so the payload is parsed once.
     """
-    return decode_strict(messages, topic, keep), quarantine(messages, topic, keep)
+    judged = judge(messages, topic, keep)
+    return accepted_rows(judged, topic, keep), rejected_rows(judged, keep)

@@ -158,15 +158,17 @@ def late_signals(spark: SparkSession, folder: str, max_lag_ms: int = times.DAY_M
 
 def business_times(messages: DataFrame) -> DataFrame:
     parsed = payload.lenient_struct(payload.payload_text(F.col("value")), fields_for(ANALYTICAL_TOPIC))
-    created = times.integer_millis(parsed.getField("dateCreate"))
-    approved = times.integer_millis(parsed.getField("approvedDateTime"))
-    return messages.select(
+    millis = messages.select(
         "partition", "offset",
-        created.alias("date_create_ms"),
-        times.millis_to_instant(created).alias("date_create"),
-        times.instant_to_business(times.millis_to_instant(created)).alias("date_create_msk"),
-        approved.alias("approved_ms"),
-        times.instant_to_business(times.millis_to_instant(approved)).alias("approved_msk"),
+        times.integer_millis(parsed.getField("dateCreate")).alias("date_create_ms"),
+        times.integer_millis(parsed.getField("approvedDateTime")).alias("approved_ms"))
+    created = times.millis_to_instant(F.col("date_create_ms"))
+    return millis.select(
+        "partition", "offset", "date_create_ms",
+        created.alias("date_create"),
+        times.instant_to_business(created).alias("date_create_msk"),
+        "approved_ms",
+        times.instant_to_business(times.millis_to_instant(F.col("approved_ms"))).alias("approved_msk"),
     )
 
 
