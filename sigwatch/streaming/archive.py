@@ -16,6 +16,7 @@ from sigwatch.sources.topics import TopicSource
 from sigwatch.streaming.common import Trigger
 
 ARCHIVE_TRIGGER = Trigger(interval="20 seconds")
+ARCHIVE_SCHEMA = "type_event string, kind_event string, id_client string, date_create timestamp"
 
 
 def archive_rows(messages: DataFrame) -> DataFrame:

@@ -77,11 +77,15 @@ def start_client_daily_alerts(spark: SparkSession, source: TopicSource, run: Cou
     return trigger.apply(writer).start()
 
 
+HOURLY_SCHEMA = "window_start timestamp, window_end timestamp, kind_event string, signals bigint"
+ALERT_SCHEMA = "id_client string, day date, signals bigint"
+
+
 def current_hourly_counts(spark: SparkSession, run: CountsRun) -> DataFrame:
-    log = spark.read.parquet(run.log)
+    log = sinks.read_batches(spark, run.log, HOURLY_SCHEMA)
     return log.groupBy("window_start", "window_end", "kind_event").agg(F.max("signals").alias("signals"))
 
 
 def current_alerts(spark: SparkSession, run: CountsRun) -> DataFrame:
-    log = spark.read.parquet(run.log)
+    log = sinks.read_batches(spark, run.log, ALERT_SCHEMA)
     return log.groupBy("id_client", "day").agg(F.max("signals").alias("signals"))

@@ -93,9 +93,18 @@ def start_warehouse_load(spark: SparkSession, source: TopicSource, out: Warehous
     return trigger.apply(writer).start()
 
 
+STORED_SCHEMA = ("id bigint, type_event string, kind_event string, id_client string, date_create timestamp_ntz, "
+                 "approved_by string, approved_datetime timestamp_ntz")
+
+
 def loaded_rows(spark: SparkSession, out: WarehouseLoad) -> DataFrame:
-    return spark.read.parquet(out.table).drop("batch_id")
+    return sinks.read_batches(spark, out.table, STORED_SCHEMA)
 
 
 def batch_progress(spark: SparkSession, out: WarehouseLoad) -> DataFrame:
-    return out.ledger.rows(spark).select("batch_id", "read", "loaded", "rejected", "first_id", "last_id")
+    """One row per micro-batch: messages read, loaded and rejected, and the ids used."""
+    schema = "read bigint, loaded bigint, rejected bigint, first_id bigint, last_id bigint"
+    if not sinks.table_exists(spark, out.ledger.path):
+        return spark.createDataFrame([], "batch_id bigint, " + schema)
+    rows = spark.read.parquet(out.ledger.path)
+    return rows.select("batch_id", "read", "loaded", "rejected", "first_id", "last_id")
