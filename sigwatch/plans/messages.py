@@ -157,11 +157,12 @@ def late_signals(spark: SparkSession, folder: str, max_lag_ms: int = times.DAY_M
 
 
 def business_times(messages: DataFrame) -> DataFrame:
-    parsed = payload.lenient_struct(payload.payload_text(F.col("value")), fields_for(ANALYTICAL_TOPIC))
-    millis = messages.select(
+    parsed = messages.select("partition", "offset", payload.lenient_struct(
+        payload.payload_text(F.col("value")), fields_for(ANALYTICAL_TOPIC)).alias("_parsed"))
+    millis = parsed.select(
         "partition", "offset",
-        times.integer_millis(parsed.getField("dateCreate")).alias("date_create_ms"),
-        times.integer_millis(parsed.getField("approvedDateTime")).alias("approved_ms"))
+        times.integer_millis(F.col("_parsed.dateCreate")).alias("date_create_ms"),
+        times.integer_millis(F.col("_parsed.approvedDateTime")).alias("approved_ms"))
     created = times.millis_to_instant(F.col("date_create_ms"))
     return millis.select(
         "partition", "offset", "date_create_ms",

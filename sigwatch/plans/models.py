@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sigwatch.functions import times
 from sigwatch.operators import approval
 from sigwatch.schemas import KNOWN_KINDS
+from sigwatch.session import work_dir
 from sigwatch.sources.tables import read_signals, read_table
 
 SEED = 7
@@ -56,8 +57,10 @@ RISK_FEATURES = ["signals_recent", "lawsuits_recent", "reviewed_recent", "bankru
 
 
 def bankruptcy_risk(signals: DataFrame) -> DataFrame:
-    feats = client_month_features(signals)
-    last = feats.agg(F.max("m")).scalar()
+    # the features feed several training passes; a reliable checkpoint cuts their lineage
+    work_dir(signals.sparkSession)
+    feats = client_month_features(signals).checkpoint()
+    last = feats.agg(F.max("m")).first()[0]
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     train = assembler.transform(feats.where(F.col("m") < last))
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
@@ -101,7 +104,8 @@ def delay_model(train: DataFrame):
 
 
 def delay_forecast(warehouse: DataFrame) -> DataFrame:
-    rows = review_delays(warehouse)
+    work_dir(warehouse.sparkSession)
+    rows = review_delays(warehouse).checkpoint()
     model = delay_model(rows.where(~F.col("held_out")))
     out = model.transform(rows)
     return out.select("id", "kind_event", F.col("weekday").cast("int"), F.col("hour").cast("int"), "delay_s",
@@ -129,7 +133,8 @@ def kind_mix(signals: DataFrame) -> DataFrame:
 
 
 def kind_clusters(signals: DataFrame, k: int = CLUSTERS) -> DataFrame:
-    mix = kind_mix(signals)
+    work_dir(signals.sparkSession)
+    mix = kind_mix(signals).checkpoint()
     data = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(mix)
     model = KMeans(k=k, seed=SEED, maxIter=30, featuresCol="features", predictionCol="cluster").fit(data)
     return model.transform(data).select("id_client", F.col("cluster").cast("int"), "signals", *SHARE_COLUMNS)

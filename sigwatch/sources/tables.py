@@ -18,13 +18,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over the session's cores when the scan yields fewer splits.
+
+    A Parquet file splits by row group, so a small table can arrive as one
+    partition and run per-row work (payload parsing, hashing) in one task.
+    Large inputs already have more splits than cores and are left as they
+    are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "problem_signals")
+    return spread(read_table(spark, folder, "problem_signals"))
 
 
 def read_messages(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A dump of a topic, with the columns a Kafka source gives."""
-    return read_table(spark, folder, table)
+    return spread(read_table(spark, folder, table))
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

@@ -20,6 +20,7 @@ from sigwatch.operators import contracts, identity
 from sigwatch.operators.decode import decode_lenient
 from sigwatch.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_TOPIC
 from sigwatch.sources import sinks
+from sigwatch.sources.tables import spread
 from sigwatch.sources.topics import TopicSource
 from sigwatch.streaming.common import Ledger, Trigger, sub
 
@@ -65,7 +66,7 @@ def to_stored(rows: DataFrame) -> DataFrame:
 
 def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buckets: int,
                batch: DataFrame, batch_id: int) -> None:
-    checked = checked_rows(batch).persist()
+    checked = checked_rows(spread(batch)).persist()
     try:
         counts = {r["ok"]: r["n"] for r in checked.groupBy(F.col("reason").isNull().alias("ok"))
                   .agg(F.count(F.lit(1)).alias("n")).collect()}

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sigwatch.operators import approval, identity
+from sigwatch.operators import approval, decode, identity
 from sigwatch.plans import approvals, clients, messages, models, sketches, stores
 from sigwatch.schemas import ANALYTICAL_TOPIC, MESSAGE_SCHEMA
 
@@ -225,7 +225,9 @@ def _plan(df):
 
 
 def test_ledger_and_decoders_stay_on_the_jvm(spark, sf_medium):
-    for df in (approvals.signal_ledger(spark, sf_medium), messages.decode_analytical_strict(spark, sf_medium),
-               messages.decode_monitoring_lenient(spark, sf_medium)):
+    signals = spark.read.parquet(f"{sf_medium}/problem_signals.parquet")
+    msgs = spark.read.parquet(f"{sf_medium}/analytical_messages.parquet")
+    for df in (approval.signal_ledger(signals), decode.decode_strict(msgs, ANALYTICAL_TOPIC),
+               decode.decode_lenient(msgs, ANALYTICAL_TOPIC)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "Exchange" not in plan
