@@ -219,6 +219,26 @@ def approval_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
                       F.col("_q")[2].alias("p99_s"))
 
 
+SLA_SECONDS = 3600
+
+
+def sla_breaches(warehouse: DataFrame, sla_seconds: int = SLA_SECONDS) -> DataFrame:
+    rows = _reviews(warehouse).where(~approval.is_auto(F.col("type_event"))
+                                     & F.col("date_create").isNotNull() & F.col("approved_datetime").isNotNull())
+    delay = times.ntz_diff_seconds(F.col("approved_datetime"), F.col("date_create"))
+    out = rows.groupBy("approved_by", F.to_date("approved_datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(delay > sla_seconds).alias("breaches"),
+        F.max(delay).alias("worst_delay_s"),
+    )
+    return out.withColumn("breach_share", F.col("breaches") / F.col("reviews")).where(F.col("breaches") > 0)
+
+
+def review_sla_breaches(spark: SparkSession, folder: str, sla_seconds: int = SLA_SECONDS) -> DataFrame:
+    """Per employee and day: reviews that took longer than the service level."""
+    return sla_breaches(_warehouse(spark, folder), sla_seconds)
+
+
 def _reviews(warehouse: DataFrame) -> DataFrame:
     return warehouse.where(F.col("approved_by").isNotNull() & (F.col("approved_by") != F.lit(AUTO_APPROVER)))
 
@@ -344,6 +364,18 @@ SELECT id, reason FROM (
 WHERE reason IS NOT NULL
 """
 
+REVIEW_SLA_BREACHES_SQL = """
+SELECT approved_by, day, reviews, breaches, worst_delay_s, breaches / reviews AS breach_share FROM (
+  SELECT approved_by, CAST(approved_datetime AS DATE) AS day, count(*) AS reviews,
+         count(*) FILTER (WHERE (epoch_us(approved_datetime) - epoch_us(date_create)) / 1e6 > 3600) AS breaches,
+         max((epoch_us(approved_datetime) - epoch_us(date_create)) / 1e6) AS worst_delay_s
+  FROM warehouse_events
+  WHERE approved_by IS NOT NULL AND approved_by <> 'None' AND type_event IS DISTINCT FROM 'AUTO'
+    AND date_create IS NOT NULL AND approved_datetime IS NOT NULL
+  GROUP BY 1, 2)
+WHERE breaches > 0
+"""
+
 SIGNALS_PER_KIND_DAILY_SQL = """
 SELECT CAST(date_create AS DATE) AS day, type_event, kind_event, count(*) AS signals,
        count(DISTINCT id_client) AS clients

@@ -9,7 +9,7 @@ counts, which also serves operators watching the job.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,11 +27,25 @@ from sigwatch.streaming.common import Ledger, Trigger, sub
 WAREHOUSE_TRIGGER = Trigger(interval="35 seconds")
 
 
+@dataclass(frozen=True)
+class JdbcTable:
+    """An existing SQL table to append to; the database assigns the identity."""
+
+    url: str
+    table: str
+    properties: dict[str, str] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class WarehouseLoad:
-    """Output locations of a warehouse load under ``root``."""
+    """Output locations of a warehouse load under ``root``.
+
+    With ``jdbc`` set, loaded rows are appended to that SQL table instead of
+    the file table (at-least-once: a replayed batch is appended again).
+    """
 
     root: str
+    jdbc: JdbcTable | None = None
 
     @property
     def table(self) -> str:
@@ -74,7 +88,10 @@ def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buck
         base = max(first_free_id - 1, out.ledger.max_before(spark, batch_id, "last_id", default=0))
         accepted = checked.where(F.col("reason").isNull()).drop("reason")
         rows = identity.assign_ids(accepted, F.lit(base), ["partition", "offset"], buckets)
-        sinks.write_batch(to_stored(rows), out.table, batch_id)
+        if out.jdbc is None:
+            sinks.write_batch(to_stored(rows), out.table, batch_id)
+        else:
+            sinks.write_jdbc(to_stored(rows).drop("id"), out.jdbc.url, out.jdbc.table, out.jdbc.properties)
         sinks.write_batch(checked.where(F.col("reason").isNotNull())
                           .select("partition", "offset", *ANALYTICAL_COLUMNS, "reason"), out.rejected, batch_id)
         out.ledger.record(spark, batch_id, read=loaded + rejected, loaded=loaded, rejected=rejected,
