@@ -65,6 +65,24 @@ def reconcile_warehouse_audited(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where(F.col("warehouse_rows") != F.col("audited_rows"))
 
 
+COPY_CHUNK = 10_000
+
+
+def copies_of(rows: DataFrame, count: str, out: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """``count`` copies of each row, numbered 1..count in ``out``.
+
+    Copies are made in chunks of at most ``chunk``: first one row per chunk,
+    spread over the cluster, then the copies of each chunk, so a signal
+    missing millions of times never becomes one huge array in one task.
+    """
+    chunks = rows.withColumn("_chunk", F.explode(F.sequence(
+        F.lit(0).cast("bigint"), F.floor((F.col(count) - 1) / chunk).cast("bigint"))))
+    chunks = chunks.repartition("_chunk", *[c for c in rows.columns if c != count])
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col(count), first + chunk - 1)
+    return chunks.withColumn(out, F.explode(F.sequence(first, last))).drop("_chunk")
+
+
 def repair_rows(warehouse: DataFrame, audited: DataFrame, load_time: Column, buckets: int) -> DataFrame:
     """Audited rows to insert so both tables hold each valid signal equally often."""
     counts = signal_counts(warehouse, audited)
@@ -73,9 +91,9 @@ def repair_rows(warehouse: DataFrame, audited: DataFrame, load_time: Column, buc
         fits = fits & F.col(f.column).isNotNull()
         if f.max_chars:
             fits = fits & (F.char_length(f.column) <= f.max_chars)
-    short = counts.where((F.col("warehouse_rows") > F.col("audited_rows")) & fits)
-    copies = short.select(*ANALYTICAL_COLUMNS, F.explode(
-        F.sequence(F.lit(1).cast("bigint"), F.col("warehouse_rows") - F.col("audited_rows"))).alias("_copy"))
+    short = counts.where((F.col("warehouse_rows") > F.col("audited_rows")) & fits).withColumn(
+        "_missing", F.col("warehouse_rows") - F.col("audited_rows"))
+    copies = copies_of(short, "_missing", "_copy").select(*ANALYTICAL_COLUMNS, "_copy")
     base = identity.max_id(audited)
     with_ids = identity.assign_ids(copies, base, ANALYTICAL_COLUMNS + ["_copy"], buckets)
     return with_ids.select("id", *ANALYTICAL_COLUMNS, load_time.cast("timestamp_ntz").alias("load_datetime"))
@@ -102,8 +120,9 @@ ID_RANGE = 1 << 20
 
 
 def id_gaps(ids: DataFrame) -> DataFrame:
-    distinct = ids.select("id").where(F.col("id").isNotNull()).distinct()
-    prev = ordered.previous_and_before(distinct, [], "id", ordered.number_bucket(F.col("id"), ID_RANGE))
+    # ids are unique; a repeated id would only give a zero step, never a gap
+    present = ids.select("id").where(F.col("id").isNotNull())
+    prev = ordered.previous_and_before(present, [], "id", ordered.number_bucket(F.col("id"), ID_RANGE))
     gaps = prev.where(F.col("id") - F.col("prev") > 1)
     return gaps.select((F.col("prev") + 1).alias("gap_start"), (F.col("id") - 1).alias("gap_end"),
                        (F.col("id") - F.col("prev") - 1).alias("missing"))

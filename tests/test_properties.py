@@ -231,3 +231,10 @@ def test_ledger_and_decoders_stay_on_the_jvm(spark, sf_medium):
                decode.decode_lenient(msgs, ANALYTICAL_TOPIC)):
         plan = _plan(df)
         assert "EvalPython" not in plan and "Exchange" not in plan
+
+
+def test_copies_are_made_in_chunks(spark):
+    rows = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "k string, n bigint")
+    out = stores.copies_of(rows, "n", "copy", chunk=10)
+    got = Counter((r["k"], r["copy"]) for r in out.collect())
+    assert got == Counter([("a", i) for i in range(1, 26)] + [("b", 1)] + [("c", i) for i in range(1, 11)])
