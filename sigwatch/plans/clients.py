@@ -104,25 +104,55 @@ def distinct_clients_per_kind(spark: SparkSession, folder: str) -> DataFrame:
 LOOKBACK_DAYS = 90
 
 
-def lawsuit_then_bankruptcy(signals: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    rows = _timed(signals).where(F.col("kind_event").isin("BANKRUPTCY", "LAW_SUITS"))
+def preceded_by(signals: DataFrame, earlier_kinds: list[str], later_kinds: list[str], days: int) -> DataFrame:
+    """Signals of ``later_kinds`` with a signal of ``earlier_kinds`` of the same
+    client at or before them and at most ``days`` days earlier.
+
+    One row per distinct (client, later time), with the latest such earlier time.
+    """
+    rows = _timed(signals).where(F.col("kind_event").isin(*earlier_kinds, *later_kinds))
     per_time = rows.groupBy("id_client", "date_create").agg(
-        F.max(F.when(F.col("kind_event") == "LAW_SUITS", F.col("date_create"))).alias("_law"),
-        F.max(F.col("kind_event") == "BANKRUPTCY").alias("_bankrupt"),
+        F.max(F.when(F.col("kind_event").isin(*earlier_kinds), F.col("date_create"))).alias("_earlier"),
+        F.max(F.col("kind_event").isin(*later_kinds)).alias("_later"),
     )
     latest = ordered.running_max(per_time, ["id_client"], "date_create",
-                                 ordered.time_bucket(F.col("date_create"), BUCKET_MS), "_law", "lawsuit_time")
-    gap = times.instant_diff_seconds(F.col("date_create"), F.col("lawsuit_time"))
-    found = latest.where(F.col("_bankrupt") & F.col("lawsuit_time").isNotNull() & (gap <= lookback_days * 86400))
-    return found.select("id_client", F.col("date_create").alias("bankruptcy_time"), "lawsuit_time",
+                                 ordered.time_bucket(F.col("date_create"), BUCKET_MS), "_earlier", "earlier_time")
+    gap = times.instant_diff_seconds(F.col("date_create"), F.col("earlier_time"))
+    found = latest.where(F.col("_later") & F.col("earlier_time").isNotNull() & (gap <= days * 86400))
+    return found.select("id_client", F.col("date_create").alias("later_time"), "earlier_time",
                         (gap / 86400.0).alias("days_between"))
 
 
+def lawsuit_then_bankruptcy(signals: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    found = preceded_by(signals, ["LAW_SUITS"], ["BANKRUPTCY"], lookback_days)
+    return found.select("id_client", F.col("later_time").alias("bankruptcy_time"),
+                        F.col("earlier_time").alias("lawsuit_time"), "days_between")
+
+
 def bankruptcy_after_lawsuit(spark: SparkSession, folder: str) -> DataFrame:
     """Bankruptcy signals preceded by a lawsuit of the same client within 90 days."""
     return lawsuit_then_bankruptcy(_signals(spark, folder))
 
 
+WATCH_DAYS = 30
+WATCH_KINDS = ["ACCOUNT_LOCK", "SUPPLIER_LOSS"]
+
+
+def watchlist(signals: DataFrame, days: int = WATCH_DAYS) -> DataFrame:
+    found = preceded_by(signals, ["LAW_SUITS"], WATCH_KINDS, days)
+    return found.groupBy("id_client").agg(
+        F.count(F.lit(1)).alias("flagged_signals"),
+        F.min("later_time").alias("first_flagged"),
+        F.max("later_time").alias("last_flagged"),
+        F.min("days_between").alias("closest_days"),
+    )
+
+
+def client_watchlist(spark: SparkSession, folder: str, days: int = WATCH_DAYS) -> DataFrame:
+    """Clients whose lawsuit was followed within ``days`` by a locked account or supplier loss."""
+    return watchlist(_signals(spark, folder), days)
+
+
 def timeline(signals: DataFrame) -> DataFrame:
     rows = _timed(signals)
     per_time = rows.groupBy("id_client", "date_create").agg(F.count(F.lit(1)).alias("_n"))
@@ -293,6 +323,21 @@ JOIN (SELECT id_client, date_create FROM problem_signals
 GROUP BY 1, 2
 """
 
+CLIENT_WATCHLIST_SQL = """
+SELECT id_client, count(*) AS flagged_signals, min(later_time) AS first_flagged, max(later_time) AS last_flagged,
+       min(days_between) AS closest_days FROM (
+  SELECT b.id_client, b.date_create AS later_time,
+         (epoch_us(b.date_create) - epoch_us(max(l.date_create))) / 86400e6 AS days_between
+  FROM (SELECT DISTINCT id_client, date_create FROM problem_signals
+        WHERE kind_event IN ('ACCOUNT_LOCK', 'SUPPLIER_LOSS') AND id_client IS NOT NULL AND date_create IS NOT NULL) b
+  JOIN (SELECT id_client, date_create FROM problem_signals
+        WHERE kind_event = 'LAW_SUITS' AND id_client IS NOT NULL AND date_create IS NOT NULL) l
+    ON l.id_client = b.id_client AND l.date_create <= b.date_create
+   AND epoch_us(b.date_create) - epoch_us(l.date_create) <= 30 * 86400e6
+  GROUP BY 1, 2)
+GROUP BY id_client
+"""
+
 CLIENT_SIGNAL_TIMELINE_SQL = """
 SELECT id_client, date_create, type_event, kind_event,
        rank() OVER (PARTITION BY id_client ORDER BY date_create) AS seq,
