@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 import unicodedata
 import zoneinfo
 from collections import Counter
@@ -238,3 +239,85 @@ def test_copies_are_made_in_chunks(spark):
     out = stores.copies_of(rows, "n", "copy", chunk=10)
     got = Counter((r["k"], r["copy"]) for r in out.collect())
     assert got == Counter([("a", i) for i in range(1, 26)] + [("b", 1)] + [("c", i) for i in range(1, 11)])
+
+
+_KNOWN = {
+    "monitoringserv": ["typeEvent", "kindEvent", "idClient", "dateCreate"],
+    "analyticalserv": ["typeEvent", "kindEvent", "idClient", "dateCreate", "approvedBy", "approvedDateTime"],
+}
+_TIME_KEYS = {"dateCreate", "approvedDateTime"}
+_ISO = re.compile(r"\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2})?(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?)?")
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def _strict_reason(value, topic):
+    if value is None:
+        return "null_message"
+    text = value.decode("utf-8", errors="replace")
+    trimmed = text.strip(" \t\n\r")
+    if trimmed == "null":
+        return "null_message"
+    try:
+        obj, _ = json.JSONDecoder(parse_constant=_reject_constant).raw_decode(trimmed)
+    except ValueError:
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    if any(k not in _KNOWN[topic] for k in obj):
+        return "unknown_field"
+    if any(isinstance(obj.get(k), (dict, list)) for k in _KNOWN[topic]):
+        return "wrong_type"
+    for k in _TIME_KEYS & set(_KNOWN[topic]):
+        v = obj.get(k)
+        if v is None:
+            continue
+        if isinstance(v, int) and not isinstance(v, bool):
+            continue
+        if isinstance(v, str) and (re.fullmatch(r"[0-9]+", v) or _ISO.fullmatch(v)):
+            continue
+        return "bad_time"
+    return None
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+@pytest.mark.parametrize("table,topic", [("monitoring_messages", "monitoringserv"),
+                                         ("analytical_messages", "analyticalserv")])
+def test_strict_reasons_brute_force(spark, request, which, table, topic):
+    folder = request.getfixturevalue(which)
+    expected = {(r["partition"], r["offset"]): _strict_reason(r["value"], topic)
+                for r in _arrow_rows(folder, table, ["partition", "offset", "value"])}
+    msgs = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+    got = {(r["partition"], r["offset"]): r["reason"] for r in decode.judge(msgs, topic).collect()}
+    assert got == expected
+
+
+def _lenient_text(v):
+    if v is None:
+        return None
+    if isinstance(v, str):
+        return v
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_lenient_text_fields_brute_force_on_standard_json(spark, request, which):
+    folder = request.getfixturevalue(which)
+    expected = {}
+    for r in _arrow_rows(folder, "analytical_messages", ["partition", "offset", "value"]):
+        if r["value"] is None:
+            continue
+        try:
+            obj, _ = json.JSONDecoder().raw_decode(r["value"].decode("utf-8", errors="replace").lstrip(" \t\n\r"))
+        except ValueError:
+            continue
+        if isinstance(obj, dict):
+            expected[(r["partition"], r["offset"])] = tuple(
+                _lenient_text(obj.get(k)) for k in ("typeEvent", "kindEvent", "idClient", "approvedBy"))
+    msgs = spark.read.parquet(os.path.join(folder, "analytical_messages.parquet"))
+    decoded = decode.decode_lenient(msgs, ANALYTICAL_TOPIC)
+    got = {(r["partition"], r["offset"]): (r["type_event"], r["kind_event"], r["id_client"], r["approved_by"])
+           for r in decoded.collect()}
+    assert {k: got[k] for k in expected} == expected
