@@ -321,3 +321,18 @@ def test_lenient_text_fields_brute_force_on_standard_json(spark, request, which)
     got = {(r["partition"], r["offset"]): (r["type_event"], r["kind_event"], r["id_client"], r["approved_by"])
            for r in decoded.collect()}
     assert {k: got[k] for k in expected} == expected
+
+
+def _scan_schemas(df):
+    return re.findall(r"ReadSchema: struct<([^>]*)>", _plan(df))
+
+
+def test_scans_read_only_the_columns_they_need(spark, sf_medium):
+    daily = stores.signals_per_kind_daily(spark, sf_medium)
+    assert all("approved_by" not in s and "id:" not in s for s in _scan_schemas(daily))
+    hot = clients.hot_clients(spark, sf_medium)
+    plan = _plan(hot)
+    assert "IsNotNull(id_client)" in plan
+    assert all(s in ("id_client:string", "") for s in _scan_schemas(hot))
+    gaps = stores.warehouse_id_gaps(spark, sf_medium)
+    assert all(s == "id:bigint" for s in _scan_schemas(gaps))
