@@ -53,11 +53,6 @@ def judge(messages: DataFrame, topic: str, keep: list[str] | None = None) -> Dat
     return parsed.select(F.inline(F.array(verdict)))
 
 
-def with_reject_reason(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
-    """Adds ``reason``, the strict decoder's first reject reason (null if accepted)."""
-    return judge(messages, topic, keep)
-
-
 def accepted_rows(judged: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     keep = MESSAGE_ID if keep is None else keep
     columns = [f.column for f in fields_for(topic)]
