@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -82,18 +82,20 @@ def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buck
                batch: DataFrame, batch_id: int) -> None:
     checked = checked_rows(spread(batch)).persist()
     try:
-        counts = {r["ok"]: r["n"] for r in checked.groupBy(F.col("reason").isNull().alias("ok"))
-                  .agg(F.count(F.lit(1)).alias("n")).collect()}
-        loaded, rejected = int(counts.get(True, 0)), int(counts.get(False, 0))
         base = max(first_free_id - 1, out.ledger.max_before(spark, batch_id, "last_id", default=0))
         accepted = checked.where(F.col("reason").isNull()).drop("reason")
         rows = identity.assign_ids(accepted, F.lit(base), ["partition", "offset"], buckets)
+        # loaded and rejected rows are counted while they are written
+        ok, bad = Observation(f"loaded_{batch_id}"), Observation(f"rejected_{batch_id}")
+        stored = to_stored(rows).observe(ok, F.count(F.lit(1)).alias("n"))
         if out.jdbc is None:
-            sinks.write_batch(to_stored(rows), out.table, batch_id)
+            sinks.write_batch(stored, out.table, batch_id)
         else:
-            sinks.write_jdbc(to_stored(rows).drop("id"), out.jdbc.url, out.jdbc.table, out.jdbc.properties)
+            sinks.write_jdbc(stored.drop("id"), out.jdbc.url, out.jdbc.table, out.jdbc.properties)
         sinks.write_batch(checked.where(F.col("reason").isNotNull())
-                          .select("partition", "offset", *ANALYTICAL_COLUMNS, "reason"), out.rejected, batch_id)
+                          .select("partition", "offset", *ANALYTICAL_COLUMNS, "reason")
+                          .observe(bad, F.count(F.lit(1)).alias("n")), out.rejected, batch_id)
+        loaded, rejected = int(ok.get["n"]), int(bad.get["n"])
         out.ledger.record(spark, batch_id, read=loaded + rejected, loaded=loaded, rejected=rejected,
                           first_id=base + 1, last_id=base + loaded)
     finally:
