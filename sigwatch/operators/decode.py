@@ -36,7 +36,7 @@ def decode_lenient(messages: DataFrame, topic: str, keep: list[str] | None = Non
     return behind_barrier(parsed, [*[F.col(c) for c in keep], *payload.lenient_columns(F.col("_parsed"), fields)])
 
 
-def judge(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
+def strict_verdict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Strict verdict per message: the kept columns, ``value``, ``reason``
     (null when accepted) and the decoded fields.
 
@@ -66,19 +66,19 @@ def rejected_rows(judged: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def decode_strict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Messages the strict decoder accepts, with their decoded fields."""
-    return accepted_rows(judge(messages, topic, keep), topic, keep)
+    return accepted_rows(strict_verdict(messages, topic, keep), topic, keep)
 
 
 def quarantine(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Messages the strict decoder rejects, each with one reason and its text."""
-    return rejected_rows(judge(messages, topic, keep), keep)
+    return rejected_rows(strict_verdict(messages, topic, keep), keep)
 
 
 def split_strict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Accepted and rejected messages from one verdict.
 
     Callers that write both sides of a micro-batch should persist the
-    verdict (``judge``) first so the payload is parsed once.
+    verdict (``strict_verdict``) first so the payload is parsed once.
     """
-    judged = judge(messages, topic, keep)
+    judged = strict_verdict(messages, topic, keep)
     return accepted_rows(judged, topic, keep), rejected_rows(judged, keep)

@@ -16,7 +16,7 @@ from sigwatch.operators import approval, decode, identity
 from sigwatch.plans import approvals, clients, messages, models, sketches, stores
 from sigwatch.schemas import ANALYTICAL_TOPIC, MESSAGE_SCHEMA
 
-from .oracle import spark_rows
+from .sqlcheck import spark_rows
 
 
 def _arrow_rows(folder, table, columns):
@@ -290,7 +290,7 @@ def test_strict_reasons_brute_force(spark, request, which, table, topic):
     expected = {(r["partition"], r["offset"]): _strict_reason(r["value"], topic)
                 for r in _arrow_rows(folder, table, ["partition", "offset", "value"])}
     msgs = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
-    got = {(r["partition"], r["offset"]): r["reason"] for r in decode.judge(msgs, topic).collect()}
+    got = {(r["partition"], r["offset"]): r["reason"] for r in decode.strict_verdict(msgs, topic).collect()}
     assert got == expected
 
 
