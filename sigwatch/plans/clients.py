@@ -153,6 +153,27 @@ def client_watchlist(spark: SparkSession, folder: str, days: int = WATCH_DAYS) -
     return watchlist(_signals(spark, folder), days)
 
 
+def transitions(signals: DataFrame) -> DataFrame:
+    """Counts of one kind directly following another in a client's signals,
+    ordered by time and then kind; repeated signals follow themselves."""
+    rows = _timed(signals).where(F.col("kind_event").isNotNull())
+    per_key = rows.groupBy("id_client", "date_create", "kind_event").agg(F.count(F.lit(1)).alias("_n"))
+    keyed = per_key.withColumn("_order", F.struct("date_create", "kind_event"))
+    prev = ordered.previous_and_before(keyed, ["id_client"], "_order",
+                                       ordered.time_bucket(F.col("date_create"), BUCKET_MS))
+    between = prev.where(F.col("prev").isNotNull()).select(
+        F.col("prev.kind_event").alias("kind_from"), F.col("kind_event").alias("kind_to"), F.lit(1).alias("_n"))
+    repeats = per_key.where(F.col("_n") > 1).select(
+        F.col("kind_event").alias("kind_from"), F.col("kind_event").alias("kind_to"), (F.col("_n") - 1).alias("_n"))
+    return between.unionByName(repeats).groupBy("kind_from", "kind_to").agg(
+        F.sum("_n").cast("bigint").alias("transitions"))
+
+
+def kind_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each kind of signal directly follows another for the same client."""
+    return transitions(_signals(spark, folder))
+
+
 def timeline(signals: DataFrame) -> DataFrame:
     rows = _timed(signals)
     per_time = rows.groupBy("id_client", "date_create").agg(F.count(F.lit(1)).alias("_n"))
@@ -338,6 +359,13 @@ SELECT id_client, count(*) AS flagged_signals, min(later_time) AS first_flagged,
 GROUP BY id_client
 """
 
+KIND_TRANSITIONS_SQL = """
+SELECT kind_from, kind_event AS kind_to, count(*) AS transitions FROM (
+  SELECT kind_event, lag(kind_event) OVER (PARTITION BY id_client ORDER BY date_create, kind_event) AS kind_from
+  FROM problem_signals WHERE id_client IS NOT NULL AND date_create IS NOT NULL AND kind_event IS NOT NULL)
+WHERE kind_from IS NOT NULL GROUP BY 1, 2
+"""
+
 CLIENT_SIGNAL_TIMELINE_SQL = """
 SELECT id_client, date_create, type_event, kind_event,
        rank() OVER (PARTITION BY id_client ORDER BY date_create) AS seq,
