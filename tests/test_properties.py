@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import random
 import re
 import unicodedata
 import zoneinfo
@@ -12,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sigwatch.operators import approval, decode, identity
+from sigwatch.operators import approval, decode, identity, ordered
 from sigwatch.plans import approvals, clients, messages, models, sketches, stores
 from sigwatch.schemas import ANALYTICAL_TOPIC, MESSAGE_SCHEMA
 
@@ -336,3 +337,23 @@ def test_scans_read_only_the_columns_they_need(spark, sf_medium):
     assert all(s in ("id_client:string", "") for s in _scan_schemas(hot))
     gaps = stores.warehouse_id_gaps(spark, sf_medium)
     assert all(s == "id:bigint" for s in _scan_schemas(gaps))
+
+
+@pytest.mark.parametrize("bucket_ms", [1, 7, 10**9])
+def test_ordered_helpers_match_brute_force(spark, bucket_ms):
+    rnd = random.Random(bucket_ms)
+    # one hot key and a few sparse ones, with repeated order values
+    data = [("hot", rnd.randrange(0, 60)) for _ in range(300)] + [(f"k{i}", rnd.randrange(0, 60)) for i in range(40)]
+    counts = Counter(data)
+    rows = [(k, t, n, t * 10 if t % 3 == 0 else None) for (k, t), n in counts.items()]
+    df = spark.createDataFrame(rows, "k string, t long, n long, v long").withColumn(
+        "ts", F.timestamp_millis("t"))
+    prev = ordered.previous_and_before(df, ["k"], "t", ordered.time_bucket(F.col("ts"), bucket_ms), "n")
+    run = ordered.running_max(df, ["k"], "t", ordered.time_bucket(F.col("ts"), bucket_ms), "v", "best")
+    got_prev = {(r["k"], r["t"]): (r["prev"], r["before"]) for r in prev.collect()}
+    got_run = {(r["k"], r["t"]): r["best"] for r in run.collect()}
+    for k, t, n, v in rows:
+        earlier = [(t2, n2) for k2, t2, n2, _ in rows if k2 == k and t2 < t]
+        assert got_prev[(k, t)] == (max((t2 for t2, _ in earlier), default=None), sum(n2 for _, n2 in earlier))
+        upto = [v2 for k2, t2, _, v2 in rows if k2 == k and t2 <= t and v2 is not None]
+        assert got_run[(k, t)] == max(upto, default=None)
