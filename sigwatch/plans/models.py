@@ -30,16 +30,20 @@ def _month_index(ts) -> F.Column:
     return F.year(d) * 12 + F.month(d) - 1
 
 
-def client_month_features(signals: DataFrame, months: int = 3) -> DataFrame:
-    """Per client and month with signals: trailing counts and next month's bankruptcy flag."""
+def monthly_counts(signals: DataFrame) -> DataFrame:
+    """Per client and business month with signals: all, lawsuits, bankruptcies, reviewed."""
     rows = signals.where(F.col("id_client").isNotNull() & F.col("date_create").isNotNull())
     kind = F.col("kind_event")
-    monthly = rows.groupBy("id_client", _month_index(F.col("date_create")).alias("m")).agg(
+    return rows.groupBy("id_client", _month_index(F.col("date_create")).alias("m")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.coalesce(kind == "LAW_SUITS", F.lit(False))).alias("law"),
         F.count_if(F.coalesce(kind == "BANKRUPTCY", F.lit(False))).alias("bk"),
         F.count_if(~approval.is_auto(F.col("type_event"))).alias("rev"),
     )
+
+
+def client_month_features(monthly: DataFrame, months: int = 3) -> DataFrame:
+    """Per client and month with signals: trailing counts and next month's bankruptcy flag."""
     trailing = Window.partitionBy("id_client").orderBy("m").rangeBetween(-(months - 1), 0)
     history = Window.partitionBy("id_client").orderBy("m").rangeBetween(Window.unboundedPreceding, 0)
     feats = monthly.select(
@@ -53,26 +57,32 @@ def client_month_features(signals: DataFrame, months: int = 3) -> DataFrame:
     return feats.join(nxt, ["id_client", "m"], "left").fillna({"label": 0.0})
 
 
+def features_as_of(monthly: DataFrame, month: int, months: int = 3) -> DataFrame:
+    """Every client's features as of ``month``: counts of the trailing months up to it."""
+    recent = F.col("m") > month - months
+    return monthly.where(F.col("m") <= month).groupBy("id_client").agg(
+        F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("signals_recent"),
+        F.sum(F.when(recent, F.col("law")).otherwise(0)).alias("lawsuits_recent"),
+        F.sum(F.when(recent, F.col("rev")).otherwise(0)).alias("reviewed_recent"),
+        F.sum("bk").alias("bankruptcies_so_far"),
+    )
+
+
 RISK_FEATURES = ["signals_recent", "lawsuits_recent", "reviewed_recent", "bankruptcies_so_far"]
 
 
 def bankruptcy_risk(signals: DataFrame) -> DataFrame:
-    # the features feed several training passes; a reliable checkpoint cuts their lineage
+    # the monthly counts feed several training passes; a reliable checkpoint cuts their lineage
     work_dir(signals.sparkSession)
-    feats = client_month_features(signals).checkpoint()
-    last = feats.agg(F.max("m")).first()[0]
+    monthly = monthly_counts(signals).checkpoint()
+    last = monthly.agg(F.max("m")).first()[0]
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
-    train = assembler.transform(feats.where(F.col("m") < last))
+    train = assembler.transform(client_month_features(monthly).where(F.col("m") < last))
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
-    latest = Window.partitionBy("id_client").orderBy(F.col("m").desc())
-    current = feats.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1).drop("_r", "label")
-    scored = model.transform(assembler.transform(current))
-    return scored.select(
-        "id_client",
-        F.make_date((F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1)).alias("as_of_month"),
-        *RISK_FEATURES,
-        vector_to_array("probability")[1].alias("risk"),
-    )
+    scored = model.transform(assembler.transform(features_as_of(monthly, last)))
+    as_of = F.make_date(F.lit(last // 12), F.lit(last % 12 + 1), F.lit(1))
+    return scored.select("id_client", as_of.alias("as_of_month"), *RISK_FEATURES,
+                         vector_to_array("probability")[1].alias("risk"))
 
 
 def client_bankruptcy_risk(spark: SparkSession, folder: str) -> DataFrame:

@@ -206,6 +206,7 @@ def test_models_shapes(spark, sf_medium):
     risk = models.client_bankruptcy_risk(spark, sf_medium)
     assert risk.where((F.col("risk") < 0) | (F.col("risk") > 1)).count() == 0
     assert risk.select("id_client").distinct().count() == risk.count()
+    assert risk.select("as_of_month").distinct().count() == 1
     clusters = models.client_kind_clusters(spark, sf_medium)
     assert clusters.select("cluster").distinct().count() <= models.CLUSTERS
     forecast = models.daily_signal_volume_forecast(spark, sf_medium)
