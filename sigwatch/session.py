@@ -17,18 +17,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise the
+    SparkContext's checkpoint folder if one was set, else a folder under the
+    session's warehouse folder, which then becomes the checkpoint folder.
+    """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_sigwatch_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    current = spark.sparkContext.getCheckpointDir()
+    if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured
+    if current:
+        return current
+    fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sigwatch_checkpoints"
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
