@@ -62,14 +62,27 @@ def business_to_utc_wall(ntz: Column, zone: str = BUSINESS_ZONE) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz)
 
 
+def ntz_micros(ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz``, read as UTC.
+
+    Built from the value's date and time fields, which do not depend on the
+    session zone (``timestampdiff`` on such values does, around that zone's
+    daylight-saving changes).
+    """
+    seconds = F.date_part(F.lit("SECOND"), ntz)
+    return (F.unix_date(F.to_date(ntz)).cast("bigint") * 86_400_000_000
+            + F.hour(ntz).cast("bigint") * 3_600_000_000
+            + F.minute(ntz).cast("bigint") * 60_000_000
+            + (seconds * 1_000_000).cast("bigint"))
+
+
 def business_to_millis(ntz: Column, zone: str = BUSINESS_ZONE) -> Column:
     """Wall-clock time in ``zone`` to epoch milliseconds."""
-    return F.timestamp_diff("MILLISECOND", epoch_ntz(), business_to_utc_wall(ntz, zone))
+    return F.floor(ntz_micros(business_to_utc_wall(ntz, zone)) / 1000).cast("bigint")
 
 
 def business_to_instant(ntz: Column, zone: str = BUSINESS_ZONE) -> Column:
-    micros = F.timestamp_diff("MICROSECOND", epoch_ntz(), business_to_utc_wall(ntz, zone))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(ntz_micros(business_to_utc_wall(ntz, zone)))
 
 
 def instant_to_millis(ts: Column) -> Column:
@@ -86,13 +99,19 @@ def business_month(ts: Column, zone: str = BUSINESS_ZONE) -> Column:
     return F.trunc(business_date(ts, zone), "month")
 
 
+def ntz_diff_micros(later: Column, earlier: Column) -> Column:
+    return ntz_micros(later) - ntz_micros(earlier)
+
+
 def ntz_diff_seconds(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds with the fraction kept (microsecond exact)."""
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
+    return ntz_diff_micros(later, earlier) / F.lit(1_000_000.0)
 
 
 def ntz_diff_millis(later: Column, earlier: Column) -> Column:
-    return F.timestamp_diff("MILLISECOND", earlier, later)
+    """``later - earlier`` in whole milliseconds, truncated toward zero."""
+    micros = ntz_diff_micros(later, earlier)
+    return (F.signum(micros) * F.floor(F.abs(micros) / 1000)).cast("bigint")
 
 
 def instant_diff_millis(later: Column, earlier: Column) -> Column:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sigwatch.functions import codec, payload, times
+from sigwatch.functions import payload, times
 from sigwatch.operators import approval, contracts, identity, ordered
+from sigwatch.operators.encode import encode_stored_rows
 from sigwatch.schemas import (
     ANALYTICAL_COLUMNS,
     ANALYTICAL_FIELDS,
@@ -181,7 +182,7 @@ def rule_violations(stored: DataFrame) -> DataFrame:
     auto = approval.is_auto(F.col("type_event"))
     created, approved = F.col("date_create"), F.col("approved_datetime")
     both = created.isNotNull() & approved.isNotNull()
-    apart = F.abs(F.timestamp_diff("MICROSECOND", created, approved)) > 1_000_000
+    apart = F.abs(times.ntz_diff_micros(approved, created)) > 1_000_000
     reason = (
         F.when(auto & ~F.coalesce(F.col("approved_by") == F.lit(AUTO_APPROVER), F.lit(False)), F.lit("auto_approver"))
         .when(auto & (~both | apart), F.lit("auto_time"))
@@ -298,16 +299,9 @@ def signal_cube(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def encode_stored(stored: DataFrame) -> DataFrame:
-    cols = {c: F.col(c) for c in ANALYTICAL_COLUMNS}
-    cols["date_create"] = times.business_to_millis(F.col("date_create"))
-    cols["approved_datetime"] = times.business_to_millis(F.col("approved_datetime"))
-    return stored.select("id", codec.null_key(), codec.payload_bytes(cols, ANALYTICAL_FIELDS).alias("value"))
-
-
 def encode_analytical_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Stored warehouse rows re-published as approved-signal messages."""
-    return encode_stored(_warehouse(spark, folder))
+    return encode_stored_rows(_warehouse(spark, folder))
 
 
 READ_STORED_EVENTS_SQL = """
