@@ -14,16 +14,17 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="sigwatch-tests-")
     session = (
         SparkSession.builder.master("local[4]").appName("sigwatch-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # a local folder only where the cluster names none
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sigwatch-tests-"))
     yield session
     session.stop()
 
