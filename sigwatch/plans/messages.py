@@ -216,6 +216,29 @@ def review_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return backlog(sent.select(*BUSINESS_COLUMNS), approved.select(*BUSINESS_COLUMNS))
 
 
+AGE_BANDS = [(3_600, "under_1h"), (86_400, "1h_to_1d"), (7 * 86_400, "1d_to_7d")]
+
+
+def pending_ages(pending: DataFrame, as_of) -> DataFrame:
+    """Pending review counts per kind and age band, with the oldest creation time."""
+    age = times.instant_diff_seconds(as_of, F.col("date_create"))
+    band = F.lit("over_7d")
+    for limit, name in reversed(AGE_BANDS):
+        band = F.when(age < limit, F.lit(name)).otherwise(band)
+    band = F.when(F.col("date_create").isNull(), F.lit("unknown")).otherwise(band)
+    return pending.groupBy("kind_event", band.alias("age_band")).agg(
+        F.sum("pending").cast("bigint").alias("signals"), F.min("date_create").alias("oldest_created"))
+
+
+def pending_review_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the signals still awaiting review have waited, by kind and age band.
+
+    Ages are taken as of the latest broker time seen on either topic.
+    """
+    as_of = _both_topics(spark, folder).agg(F.max("timestamp")).scalar()
+    return pending_ages(review_backlog(spark, folder), as_of)
+
+
 PARTITION_OFFSETS_SUMMARY_SQL = """
 SELECT topic, partition, count(*) AS messages, min("offset") AS first_offset, max("offset") AS last_offset,
        max("offset") - min("offset") + 1 - count(*) AS missing_offsets,

@@ -358,3 +358,13 @@ def test_ordered_helpers_match_brute_force(spark, bucket_ms):
         assert got_prev[(k, t)] == (max((t2 for t2, _ in earlier), default=None), sum(n2 for _, n2 in earlier))
         upto = [v2 for k2, t2, _, v2 in rows if k2 == k and t2 <= t and v2 is not None]
         assert got_run[(k, t)] == max(upto, default=None)
+
+
+def test_pending_review_age_adds_up_to_the_backlog(spark, sf_medium):
+    backlog = messages.review_backlog(spark, sf_medium)
+    ages = messages.pending_review_age(spark, sf_medium)
+    assert ages.agg(F.sum("signals")).first()[0] == backlog.agg(F.sum("pending")).first()[0]
+    per_kind = {r["kind_event"]: r["n"] for r in backlog.groupBy("kind_event").agg(F.sum("pending").alias("n")).collect()}
+    by_kind = {r["kind_event"]: r["n"] for r in ages.groupBy("kind_event").agg(F.sum("signals").alias("n")).collect()}
+    assert per_kind == by_kind
+    assert set(r["age_band"] for r in ages.collect()) <= {"under_1h", "1h_to_1d", "1d_to_7d", "over_7d", "unknown"}
