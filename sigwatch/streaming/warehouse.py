@@ -22,7 +22,7 @@ from sigwatch.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_TOPIC
 from sigwatch.sources import sinks
 from sigwatch.sources.tables import spread
 from sigwatch.sources.topics import TopicSource
-from sigwatch.streaming.common import Ledger, Trigger, sub
+from sigwatch.streaming.common import Ledger, LedgerCursor, Trigger, sub
 
 WAREHOUSE_TRIGGER = Trigger(interval="35 seconds")
 
@@ -79,10 +79,11 @@ def to_stored(rows: DataFrame) -> DataFrame:
 
 
 def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buckets: int,
-               batch: DataFrame, batch_id: int) -> None:
+               batch: DataFrame, batch_id: int, cursor: LedgerCursor | None = None) -> None:
+    cursor = cursor or LedgerCursor(out.ledger)
     checked = checked_rows(spread(batch)).persist()
     try:
-        base = max(first_free_id - 1, out.ledger.max_before(spark, batch_id, "last_id", default=0))
+        base = max(first_free_id - 1, cursor.max_before(spark, batch_id, "last_id", default=0))
         accepted = checked.where(F.col("reason").isNull()).drop("reason")
         rows = identity.assign_ids(accepted, F.lit(base), ["partition", "offset"], buckets)
         # loaded and rejected rows are counted while they are written
@@ -96,7 +97,7 @@ def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buck
                           .select("partition", "offset", *ANALYTICAL_COLUMNS, "reason")
                           .observe(bad, F.count(F.lit(1)).alias("n")), out.rejected, batch_id)
         loaded, rejected = int(ok.get["n"]), int(bad.get["n"])
-        out.ledger.record(spark, batch_id, read=loaded + rejected, loaded=loaded, rejected=rejected,
+        cursor.record(spark, batch_id, read=loaded + rejected, loaded=loaded, rejected=rejected,
                           first_id=base + 1, last_id=base + loaded)
     finally:
         checked.unpersist()
@@ -107,8 +108,9 @@ def start_warehouse_load(spark: SparkSession, source: TopicSource, out: Warehous
     """Starts the load; ids continue after the largest id of ``existing_ids``."""
     first_free = int(existing_ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
     buckets = identity.id_buckets(spark)
+    cursor = LedgerCursor(out.ledger)
     writer = (source.read_stream(spark).writeStream
-              .foreachBatch(lambda df, bid: load_batch(spark, out, first_free, buckets, df, bid))
+              .foreachBatch(lambda df, bid: load_batch(spark, out, first_free, buckets, df, bid, cursor))
               .option("checkpointLocation", out.checkpoint))
     return trigger.apply(writer).start()
 
