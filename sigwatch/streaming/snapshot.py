@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sigwatch.sources import sinks
-from sigwatch.streaming.common import Ledger, Trigger, sub
+from sigwatch.streaming.common import Ledger, LedgerCursor, Trigger, sub
 
 SNAPSHOT_TRIGGER = Trigger(interval="1 minute")
 
@@ -42,6 +42,10 @@ class Snapshot:
     def checkpoint(self) -> str:
         return sub(self.root, "checkpoint")
 
+    def version(self, batch_id: int) -> str:
+        """Folder of the snapshot written by ``batch_id``; read alone, without listing the others."""
+        return sub(self.versions, f"batch_id={int(batch_id)}")
+
 
 def _latest_key() -> F.Column:
     # newest time first, then lowest kind and type; nulls sort first
@@ -83,21 +87,27 @@ def current_version(spark: SparkSession, snap: Snapshot, before: int | None = No
     return None if value is None else int(value)
 
 
-def merge_batch(spark: SparkSession, snap: Snapshot, batch: DataFrame, batch_id: int) -> None:
-    if snap.ledger.entry(spark, batch_id) is not None:
-        return
+def merge_batch(spark: SparkSession, snap: Snapshot, batch: DataFrame, batch_id: int,
+                cursor: LedgerCursor | None = None) -> None:
+    cursor = cursor or LedgerCursor(snap.ledger)
+    if cursor.follows(batch_id):
+        previous = batch_id - 1
+    else:
+        if snap.ledger.entry(spark, batch_id) is not None:
+            return
+        previous = current_version(spark, snap, before=batch_id)
     parts = [summarize(batch)]
-    previous = current_version(spark, snap, before=batch_id)
     if previous is not None:
-        parts.append(spark.read.parquet(snap.versions).where(F.col("batch_id") == previous).drop("batch_id"))
+        parts.append(spark.read.parquet(snap.version(previous)))
     sinks.write_batch(combine(*parts), snap.versions, batch_id)
-    snap.ledger.record(spark, batch_id, merged_from=-1 if previous is None else previous)
+    cursor.record(spark, batch_id, merged_from=-1 if previous is None else previous)
 
 
 def start_snapshot(spark: SparkSession, signals_stream: DataFrame, snap: Snapshot,
                    trigger: Trigger = SNAPSHOT_TRIGGER) -> StreamingQuery:
+    cursor = LedgerCursor(snap.ledger)
     writer = (signals_stream.writeStream
-              .foreachBatch(lambda df, bid: merge_batch(spark, snap, df, bid))
+              .foreachBatch(lambda df, bid: merge_batch(spark, snap, df, bid, cursor))
               .option("checkpointLocation", snap.checkpoint))
     return trigger.apply(writer).start()
 
@@ -106,5 +116,4 @@ def read_snapshot(spark: SparkSession, snap: Snapshot) -> DataFrame:
     version = current_version(spark, snap)
     if version is None:
         raise ValueError("no batch merged yet")
-    rows = spark.read.parquet(snap.versions).where(F.col("batch_id") == version).drop("batch_id")
-    return present(rows)
+    return present(spark.read.parquet(snap.version(version)))
