@@ -40,3 +40,13 @@ def test_unset_checkpoint_folder_falls_back_to_the_warehouse():
     got = _run("")
     assert got["WORK"].endswith("/wh/_sigwatch_checkpoints")
     assert "_sigwatch_checkpoints" in got["CONTEXT"]
+
+
+def test_command_line_runs_a_named_job():
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="sigwatch-cli-"), "hot")
+    done = subprocess.run([sys.executable, "-m", "sigwatch", "clients.hot_clients", folder, "--out", out, "--cores", "2"],
+                          cwd=repo, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(name.endswith(".parquet") for name in os.listdir(out))
