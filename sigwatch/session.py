@@ -9,9 +9,12 @@ set for the rest of the session.
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -41,6 +44,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
 
 
+_SHARED: set[str] = set()
+
+
+def share_package(spark: SparkSession) -> None:
+    """Sends this package to the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHARED:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        folder = os.path.realpath(tempfile.mkdtemp(prefix="sigwatch-package-"))
+        context.addPyFile(shutil.make_archive(os.path.join(folder, "sigwatch"), "zip", root, "sigwatch"))
+        _SHARED.add(context.applicationId)
+
+
+def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package, wherever the package is installed."""
+    share_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def local_session(cores: int = 8, app: str = "sigwatch") -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     return (
