@@ -81,7 +81,7 @@ def host_rates(measured: DataFrame) -> DataFrame:
     mean = F.greatest(F.least(F.avg(rate), F.lit(1 - 1e-6)), F.lit(1e-6))
     prior = hosts.agg(mean.alias("mean"), F.coalesce(F.var_samp(rate), F.lit(0.0)).alias("spread"),
                       F.avg(1 / F.col("n_docs")).alias("noise")).first()
-    if prior["mean"] is None:
+    if prior["noise"] is None:  # no host
         return hosts.withColumn("rate", rate)
     mean, chance = prior["mean"], prior["mean"] * (1 - prior["mean"])
     spread = max(prior["spread"] - chance * prior["noise"], chance / 1e4)
