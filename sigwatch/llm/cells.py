@@ -19,7 +19,7 @@ from sigwatch.llm.staging import staged
 
 
 def in_cells(rows: DataFrame, member: str, block_rows: int) -> DataFrame:
-    """``rows`` (with a bigint ``key``) partitioned and sorted by ``key`` and ``cell``.
+    """``rows`` (with a bigint ``key``) partitioned by ``key`` and ``cell``, and sorted.
 
     ``member`` identifies a row within its key.  Keys of more than
     ``block_rows`` rows are dealt into blocks; a row is copied to one cell
@@ -34,36 +34,61 @@ def in_cells(rows: DataFrame, member: str, block_rows: int) -> DataFrame:
            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1)))
            .withColumn("cell", F.least("block", "_other") * F.col("_blocks") + F.greatest("block", "_other"))
            .withColumn("diagonal", F.col("block") == F.col("_other")))
-    return met.drop("_n", "_blocks", "_other").repartition("key", "cell").sortWithinPartitions("key", "cell")
+    return met.drop("_n", "_blocks", "_other").repartition("key", "cell").sortWithinPartitions("key", "cell", member)
 
 
-def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The runs of two or more rows with equal ``key`` and ``cell`` in sorted batches."""
+def cells(batches: Iterator[pa.RecordBatch], member: str) -> Iterator[pa.Table]:
+    """The runs of equal ``key`` and ``cell`` that hold two or more different members.
+
+    The batches are sorted by ``key``, ``cell`` and ``member``, so a run whose first
+    and last members are equal has nothing to compare and costs nothing here.
+    """
     held: list[pa.RecordBatch] = []
+
+    def different(parts: list[pa.RecordBatch]) -> bool:
+        return bool(parts) and parts[0].column(member)[0] != parts[-1].column(member)[-1]
+
     last = None
     for batch in batches:
         n = batch.num_rows
         if not n:
             continue
         keys = np.stack([batch.column("key").to_numpy(), batch.column("cell").to_numpy()])
+        members = batch.column(member).to_numpy()
         ends = np.append(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1, n)
         starts = np.append(0, ends[:-1])
-        if held and tuple(keys[:, 0]) != last:
-            if sum(b.num_rows for b in held) > 1:
-                yield pa.Table.from_batches(held)
-            held = []
-        if held and len(ends) > 1:
-            yield pa.Table.from_batches([*held, batch.slice(0, ends[0])])
-            held = []
+        if held and tuple(keys[:, 0]) == last:
+            held.append(batch.slice(0, ends[0]))
             starts, ends = starts[1:], ends[1:]
-        for i in np.flatnonzero(ends[:-1] - starts[:-1] > 1):
-            yield pa.Table.from_batches([batch.slice(starts[i], ends[i] - starts[i])])
-        held.append(batch.slice(starts[-1], n - starts[-1]))
+        if len(ends):  # the held run is over
+            if different(held):
+                yield pa.Table.from_batches(held)
+            for i in np.flatnonzero(members[starts[:-1]] != members[ends[:-1] - 1]):
+                yield pa.Table.from_batches([batch.slice(starts[i], ends[i] - starts[i])])
+            held = [batch.slice(starts[-1], n - starts[-1])]
         last = tuple(keys[:, -1])
-    if sum(b.num_rows for b in held) > 1:
+    if different(held):
         yield pa.Table.from_batches(held)
 
 
+def gathered(parts: Iterator[tuple[np.ndarray, ...]], names: list[str], rows: int = 50_000) -> Iterator[pa.RecordBatch]:
+    """Many small column tuples as few large batches: each batch sent to Spark has a fixed cost."""
+    held: list[tuple[np.ndarray, ...]] = []
+    size = 0
+
+    def joined() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held, strict=True)], names)
+
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= rows:
+            yield joined()
+            held, size = [], 0
+    if held:
+        yield joined()
+
+
 def spanning_links(n: int, near) -> list[tuple[int, int]]:
     """Links that connect what ``near`` connects among items 0 to n - 1.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.llm.cells import cells, in_cells, spanning_links
+from sigwatch.llm.cells import cells, gathered, in_cells, spanning_links
 from sigwatch.llm.components import connected_components
 from sigwatch.llm.staging import staged
 from sigwatch.session import map_arrow
@@ -63,8 +63,8 @@ def _rows(cell: pa.Table, column: str) -> np.ndarray:
 def _compare(threshold: float, chunk: int = 512):
     """Per cell: how many vectors each vector links to, and links that connect them."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in cells(batches):
+    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for cell in cells(batches, "vector"):
             table_no = cell.column("table_no")[0].as_py()
             ids, copies, block = (cell.column(c).to_numpy() for c in ("vector", "copies", "block"))
             crossing = not cell.column("diagonal")[0].as_py()
@@ -88,10 +88,11 @@ def _compare(threshold: float, chunk: int = 512):
                 counts[i] = copies[linked[first]].sum()
             links = np.array(spanning_links(len(ids), lambda i, others: near[i, others]), np.int64).reshape(-1, 2)
             some = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([ids[some], ids[links[:, 0]]])),
-                 pa.array(np.concatenate([ids[some], ids[links[:, 1]]])),
-                 pa.array(np.concatenate([counts[some], np.zeros(len(links), np.int64)]))], ["a", "b", "n"])
+            yield (np.concatenate([ids[some], ids[links[:, 0]]]), np.concatenate([ids[some], ids[links[:, 1]]]),
+                   np.concatenate([counts[some], np.zeros(len(links), np.int64)]))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gathered(links_of(batches), ["a", "b", "n"])
 
     return compare
 

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.llm.cells import cells, in_cells, spanning_links
+from sigwatch.llm.cells import cells, gathered, in_cells, spanning_links
 from sigwatch.llm.components import connected_components
 from sigwatch.llm.staging import staged
 from sigwatch.session import map_arrow
@@ -23,29 +23,33 @@ _MASKS = np.random.default_rng(5).integers(0, 2**32, (BANDS * BAND_ROWS, 1), np.
 _MIX = np.random.default_rng(6).integers(0, 2**63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_hashes(line: str) -> np.ndarray:
-    """A 32-bit hash of every run of 8 characters; a shorter line is one shingle."""
-    codes = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
-    if len(codes) < SHINGLE:
-        codes = np.concatenate([codes, np.zeros(SHINGLE - len(codes), np.uint32)])
+def shingle_hashes(lines: list[str]) -> list[np.ndarray]:
+    """Per line, a 32-bit hash of every run of 8 characters; a shorter line is one shingle."""
+    gap = "\0" * (SHINGLE - 1)
+    codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
     h = codes[:-1] * np.uint32(0x01000193) + codes[1:]
     h = h[:-2] * np.uint32(0x9E3779B1) + h[2:]
     h = h[:-4] * np.uint32(0x85EBCA6B) + h[4:]
     for shift, factor in ((15, 0x85EBCA6B), (13, 0xC2B2AE35)):
         h ^= h >> np.uint32(shift)
         h *= np.uint32(factor)
-    return h ^ h >> np.uint32(16)
+    h ^= h >> np.uint32(16)
+    found, at = [], 0
+    for line in lines:
+        found.append(h[at:at + max(1, len(line) - SHINGLE + 1)])
+        at += len(line) + SHINGLE - 1
+    return found
 
 
-def band_keys(line: str) -> np.ndarray:
-    """One 64-bit key per band of a line's MinHash signature.
+def band_keys(lines: list[str]) -> np.ndarray:
+    """One 64-bit key per line and band of its MinHash signature.
 
     Each of the 40 values is the least shingle hash after flipping a fixed
     set of bits.  Lines at a Jaccard similarity of 0.8 share one of the 10
     bands with a probability above 0.99, and closer lines more surely.
     """
-    least = np.bitwise_xor(_MASKS, shingle_hashes(line)).min(axis=1).reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    mixed = (least * _MIX).sum(axis=1, dtype=np.uint64)
+    least = np.stack([np.bitwise_xor(_MASKS, h).min(axis=1) for h in shingle_hashes(lines)])
+    mixed = (least.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _MIX).sum(axis=2, dtype=np.uint64)
     mixed ^= mixed >> np.uint64(29)
     return (mixed * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
@@ -71,21 +75,23 @@ def _candidates(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = list(_distinct_lines(batch))
-            for start in range(0, len(lines), 4096):
-                part = lines[start:start + 4096]
+            for start in range(0, len(lines), 256):
+                part = lines[start:start + 256]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([band_keys(line) for line in part])),
+                    [pa.array(band_keys(part).ravel()),
                      pa.array(np.repeat(np.array([line_id(line) for line in part], np.int64), BANDS))], ["key", "line"])
 
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for band in cells(batches):
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for band in cells(batches, "line"):
             lines = np.unique(band.column("line").to_numpy())
-            if len(lines) > 1:
-                key = xxhash.xxh64_intdigest(lines.tobytes()) >> 1
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(lines), key)), pa.array(lines)], ["key", "line"])
+            key = xxhash.xxh64_intdigest(lines.tobytes()) >> 1
+            yield np.full(len(lines), key), lines
+
+    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gathered(groups(batches), ["key", "line"])
 
     banded = docs.select("text").transform(map_arrow, sign, "key bigint, line bigint").withColumn("cell", F.lit(0).cast("bigint"))
-    return banded.repartition("key").sortWithinPartitions("key").transform(map_arrow, group, "key bigint, line bigint").distinct()
+    return banded.repartition("key").sortWithinPartitions("key", "cell", "line").transform(map_arrow, group, "key bigint, line bigint").distinct()
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -121,26 +127,30 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, similarity: float = 0.8, block_rows: int = 2_000) -> DataFrame:
     """Links ``a, b`` that connect all lines found at ``similarity`` or more, by exact Jaccard of their shingles."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in cells(batches):
+    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for cell in cells(batches, "line"):
             ids = cell.column("line").to_numpy()
-            sets = [np.unique(shingle_hashes(t)) for t in cell.column("words").to_pylist()]
+            sets = [np.unique(h) for h in shingle_hashes(cell.column("words").to_pylist())]
             sizes = np.array([len(s) for s in sets])
 
             def near(i: int, others: np.ndarray) -> np.ndarray:
                 alike = np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i])
                 for n in np.flatnonzero(alike):
-                    shared = len(np.intersect1d(sets[i], sets[others[n]], assume_unique=True))
+                    both = np.sort(np.concatenate([sets[i], sets[others[n]]]))
+                    shared = np.count_nonzero(both[1:] == both[:-1])
                     alike[n] = shared >= similarity * (sizes[i] + sizes[others[n]] - shared)
                 return alike
 
             links = np.array(spanning_links(len(ids), near), np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[links[:, 0]]), pa.array(ids[links[:, 1]])], ["a", "b"])
+            yield ids[links[:, 0]], ids[links[:, 1]]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gathered(links_of(batches), ["a", "b"])
 
     groups = staged(_candidates(docs), "line-groups")
     texts = _texts_of(docs, groups.select("line").distinct())
     met = in_cells(groups, "line", block_rows).drop("block", "diagonal").join(texts, "line")
-    return met.repartition("key", "cell").sortWithinPartitions("key", "cell").select("key", "cell", "line", "words").transform(map_arrow, compare, "a bigint, b bigint")
+    return met.repartition("key", "cell").sortWithinPartitions("key", "cell", "line").select("key", "cell", "line", "words").transform(map_arrow, compare, "a bigint, b bigint")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -14,7 +14,7 @@ from sigwatch.llm.staging import staged
 from sigwatch.session import map_arrow
 
 SALTS = 64
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwatch.llm.spans import match_spans
+from sigwatch.llm.staging import staged
 
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
 NEAR = 40
@@ -67,7 +68,7 @@ def train_filter(findings: DataFrame, dictionary: list[str], trees: int = 30, de
               HashingTF(inputCol="neighbours", outputCol="neighbour_vector", numFeatures=128),
               VectorAssembler(inputCols=[*NUMBERS, "path_vector", "neighbour_vector"], outputCol="features"),
               RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")]
-    return Pipeline(stages=stages).fit(with_features(findings, dictionary))
+    return Pipeline(stages=stages).fit(staged(with_features(findings, dictionary), "findings"))
 
 
 def scan_secrets(files: DataFrame, model: PipelineModel, dictionary: list[str], threshold: float = 0.5) -> DataFrame:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.llm.cells import cells, in_cells, spanning_links
+from sigwatch.llm.cells import cells, gathered, in_cells, spanning_links
 from sigwatch.llm.components import connected_components
 from sigwatch.llm.staging import staged
 from sigwatch.session import map_arrow
@@ -71,13 +71,16 @@ def _bit(i: Column) -> Column:
 def near_fingerprints(prints: DataFrame, block_rows: int = 20_000) -> DataFrame:
     """Links ``a, b`` that connect all distinct fingerprints at 3 or fewer differing bits."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in cells(batches):
+    def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for cell in cells(batches, "fingerprint"):
             bits = np.unique(cell.column("fingerprint").to_numpy())
             links = spanning_links(len(bits), lambda i, others: np.bitwise_count((bits[others] ^ bits[i]).view(np.uint64)) <= 3)
             if links:
                 a, b = np.array(links).T
-                yield pa.RecordBatch.from_arrays([pa.array(bits[a]), pa.array(bits[b])], ["a", "b"])
+                yield bits[a], bits[b]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gathered(links_of(batches), ["a", "b"])
 
     met = in_cells(_probes(prints), "fingerprint", block_rows)
     return met.select("key", "cell", "fingerprint").transform(map_arrow, compare, "a bigint, b bigint")
