@@ -64,21 +64,18 @@ def rejected_rows(judged: DataFrame, keep: list[str] | None = None) -> DataFrame
     return judged.where(F.col("reason").isNotNull()).select(*keep, F.col("text").alias("value"), "reason")
 
 
-def decode_strict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
-    """Messages the strict decoder accepts, with their decoded fields."""
-    return accepted_rows(strict_verdict(messages, topic, keep), topic, keep)
+def decode_strict(messages: DataFrame, topic: str, keep: list[str] | None = None, fail_on_bad: bool = False) -> DataFrame:
+    """Messages the strict decoder accepts, with their decoded fields.
+
+    Rejected messages are left out, or fail the job when ``fail_on_bad`` is set.
+    """
+    judged = strict_verdict(messages, topic, keep)
+    if fail_on_bad:
+        refuse = F.raise_error(F.concat(F.lit("rejected message: "), F.col("reason"))).cast("string")
+        judged = judged.withColumn("reason", F.when(F.col("reason").isNotNull(), refuse))
+    return accepted_rows(judged, topic, keep)
 
 
 def quarantine(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     """Messages the strict decoder rejects, each with one reason and its text."""
     return rejected_rows(strict_verdict(messages, topic, keep), keep)
-
-
-def split_strict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Accepted and rejected messages from one verdict.
-
-    Callers that write both sides of a micro-batch should persist the
-    verdict (``strict_verdict``) first so the payload is parsed once.
-    """
-    judged = strict_verdict(messages, topic, keep)
-    return accepted_rows(judged, topic, keep), rejected_rows(judged, keep)

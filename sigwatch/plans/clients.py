@@ -211,9 +211,11 @@ def top_clients(signals: DataFrame, k: int = 10) -> DataFrame:
     # the k-th largest count, from a per-partition top-k merge
     cut = counts.orderBy(F.col("signals").desc()).limit(k).agg(F.min("signals")).scalar()
     top = counts.where(F.col("signals") >= cut)
-    # only the k clients plus ties remain, so a global rank is cheap here
-    rank = F.rank().over(Window.orderBy(F.col("signals").desc())).cast("int")
-    return top.select(rank.alias("rank"), "id_client", "signals")
+    # ranks are worked out per different count, at most k of them, however many clients tie
+    above = Window.orderBy(F.col("signals").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = top.groupBy("signals").agg(F.count(F.lit(1)).alias("tied")).select(
+        "signals", (F.coalesce(F.sum("tied").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return top.join(ranks, "signals").select("rank", "id_client", "signals")
 
 
 def top_clients_by_signals(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -433,3 +435,38 @@ SELECT r.id_client, s.session_start, max(r.date_create) AS session_end, count(*)
        count(DISTINCT r.kind_event) AS kinds
 FROM r JOIN s USING (id_client, date_create) GROUP BY 1, 2
 """
+
+
+def monthly_exposure(signals: DataFrame) -> DataFrame:
+    """Per client, month and kind: signals in the month and in the one before it."""
+    counts = (signals.where(F.col("id_client").isNotNull() & F.col("date_create").isNotNull())
+              .groupBy("id_client", F.trunc(times.business_date(F.col("date_create")), "month").alias("month"), "kind_event")
+              .agg(F.count(F.lit(1)).alias("n")))
+    latest = counts.agg(F.max("month")).scalar()
+    # each count is seen from its own month and from the next
+    views = F.array(F.struct(F.col("month").alias("month"), F.col("n").alias("now"), F.lit(0).cast("bigint").alias("before")),
+                    F.struct(F.add_months("month", 1).alias("month"), F.lit(0).cast("bigint").alias("now"), F.col("n").alias("before")))
+    seen = counts.select("id_client", "kind_event", F.inline(views)).where(F.col("month") <= latest)
+    return (seen.groupBy("id_client", "month", "kind_event")
+            .agg(F.sum("now").alias("signals"), F.sum("before").alias("previous_signals"))
+            .withColumn("change", F.col("signals") - F.col("previous_signals")))
+
+
+def client_monthly_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's signals per month and kind, with the change from the previous month."""
+    return monthly_exposure(_signals(spark, folder))
+
+
+CLIENT_MONTHLY_EXPOSURE_SQL = """
+WITH counted AS (
+  SELECT id_client, CAST(date_trunc('month', timezone('Europe/Moscow', date_create::TIMESTAMPTZ)) AS DATE) AS month,
+         kind_event, count(*) AS n
+  FROM problem_signals WHERE id_client IS NOT NULL AND date_create IS NOT NULL GROUP BY ALL),
+seen AS (
+  SELECT id_client, month, kind_event, n AS signals, 0 AS previous_signals FROM counted
+  UNION ALL
+  SELECT id_client, CAST(month + INTERVAL 1 MONTH AS DATE), kind_event, 0, n FROM counted)
+SELECT id_client, month, kind_event, CAST(sum(signals) AS BIGINT) AS signals,
+       CAST(sum(previous_signals) AS BIGINT) AS previous_signals, CAST(sum(signals) - sum(previous_signals) AS BIGINT) AS change
+FROM seen WHERE month <= (SELECT max(month) FROM counted) GROUP BY id_client, month, kind_event
+"""

@@ -15,6 +15,7 @@ from sigwatch.schemas import (
     MONITORING_TOPIC,
     fields_for,
 )
+from sigwatch.session import new_run_dir
 from sigwatch.sources.tables import read_messages, read_table
 
 MONITORING_TABLE = "monitoring_messages"
@@ -39,24 +40,31 @@ def decode_analytical_lenient(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decode_lenient(_analytical(spark, folder), ANALYTICAL_TOPIC)
 
 
-def decode_monitoring_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Review-topic messages the review service accepts."""
-    return decode.decode_strict(_monitoring(spark, folder), MONITORING_TOPIC)
+def decode_monitoring_strict(spark: SparkSession, folder: str, fail_on_bad: bool = False) -> DataFrame:
+    """Review-topic messages the review service accepts; ``fail_on_bad`` stops at a rejected one instead."""
+    return decode.decode_strict(_monitoring(spark, folder), MONITORING_TOPIC, fail_on_bad=fail_on_bad)
 
 
-def decode_analytical_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Approved-signal messages the audited loader accepts."""
-    return decode.decode_strict(_analytical(spark, folder), ANALYTICAL_TOPIC)
+def decode_analytical_strict(spark: SparkSession, folder: str, fail_on_bad: bool = False) -> DataFrame:
+    """Approved-signal messages the audited loader accepts; ``fail_on_bad`` stops at a rejected one instead."""
+    return decode.decode_strict(_analytical(spark, folder), ANALYTICAL_TOPIC, fail_on_bad=fail_on_bad)
+
+
+def _set_aside(rejected: DataFrame, name: str) -> DataFrame:
+    """Writes rejected messages to a quarantine table in the work folder and reads it back."""
+    path = new_run_dir(rejected.sparkSession, name)
+    rejected.write.parquet(path)
+    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
 
 
 def quarantine_monitoring_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Review-topic messages the strict decoder rejects, with one reason each."""
-    return decode.quarantine(_monitoring(spark, folder), MONITORING_TOPIC)
+    return _set_aside(decode.quarantine(_monitoring(spark, folder), MONITORING_TOPIC), "quarantine_monitoring")
 
 
 def quarantine_analytical_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Approved-signal messages the strict decoder rejects, with one reason each."""
-    return decode.quarantine(_analytical(spark, folder), ANALYTICAL_TOPIC)
+    return _set_aside(decode.quarantine(_analytical(spark, folder), ANALYTICAL_TOPIC), "quarantine_analytical")
 
 
 def _both_topics(spark, folder) -> DataFrame:
@@ -192,7 +200,7 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Identity ids continuing after the warehouse's last id, for the rows to load."""
     accepted = warehouse_check(_analytical(spark, folder)).where("accepted").select("partition", "offset")
     base = identity.max_id(read_table(spark, folder, "warehouse_events"))
-    return identity.assign_ids(accepted, base, ["partition", "offset"], identity.id_buckets(spark))
+    return identity.assign_ids(accepted, base, ["partition", "offset"], identity.ID_BUCKETS)
 
 
 def backlog(sent: DataFrame, approved: DataFrame) -> DataFrame:

@@ -2,21 +2,15 @@
 
 * distinct clients per day: HyperLogLog++ (``approx_count_distinct``),
   merged across partitions in the partial aggregate;
-* heavy hitters: a Misra-Gries summary per partition (at most ``k``
-  counters each, so the shuffle carries ``k`` rows per partition however
-  many clients there are), summed per client;
-* stratified sample: Bernoulli sampling per row, which keeps the same rate
+* heavy hitters: one ``approx_top_k`` sketch with a fixed number of counters;
+* stratified sample: a seeded hash of each row's place, which keeps the same rate
   in every kind without any grouping.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sigwatch.functions import times
 from sigwatch.sources.tables import read_signals
@@ -32,44 +26,20 @@ def approx_distinct_clients_per_day(spark: SparkSession, folder: str) -> DataFra
         F.count(F.lit(1)).alias("signals"))
 
 
-# Counters per partition summary; the undercount of a client is at most
-# n / (COUNTERS + 1) over all partitions together (0.05% of n here).
-COUNTERS = 2000
+#: At most 200 clients can hold 0.5% or more of all signals.
+MOST_HITTERS = 200
+TRACKED = 20_000
 HEAVY_SHARE = 0.01
 LIGHT_SHARE = 0.005
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("id_client", T.StringType()),
-    T.StructField("est", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], k: int = COUNTERS) -> Iterator[pd.DataFrame]:
-    """Per-partition Misra-Gries summary of ``id_client`` plus the row count."""
-    counters = pd.Series(dtype="int64")
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        counts = pdf["id_client"].value_counts(dropna=True)
-        counters = counters.add(counts, fill_value=0).astype("int64")
-        if len(counters) > k:
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    out = pd.DataFrame({"id_client": counters.index.astype(object), "est": counters.values.astype("int64")})
-    out["rows"] = 0
-    total = pd.DataFrame({"id_client": [None], "est": [0], "rows": [rows]})
-    yield pd.concat([out, total], ignore_index=True)
-
-
-def heavy_hitters(signals: DataFrame, k: int = COUNTERS) -> DataFrame:
-    summaries = signals.select("id_client").mapInPandas(lambda it: misra_gries(it, k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("id_client").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    n = merged.agg(F.sum("rows")).scalar()
-    # every client at 1% or more is at least 0.95% here, any below 0.5% stays below
-    threshold = n * F.lit((HEAVY_SHARE + LIGHT_SHARE) / 2)
-    return merged.where(F.col("id_client").isNotNull() & (F.col("est") >= threshold)).select(
-        "id_client", F.col("est").cast("bigint").alias("signals_est"))
+
+def heavy_hitters(signals: DataFrame, tracked: int = TRACKED) -> DataFrame:
+    """Clients above three quarters of ``HEAVY_SHARE``, from one sketch of ``tracked`` counters."""
+    top = F.expr(f"approx_top_k(id_client, {MOST_HITTERS}, {tracked}) FILTER (WHERE id_client IS NOT NULL)")
+    found = signals.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.explode("top").alias("hit"))
+    # every client at 1% or more is well above the middle of both shares, any below 0.5% well below it
+    return found.where(F.col("hit.count") >= F.col("n") * (HEAVY_SHARE + LIGHT_SHARE) / 2).select(
+        F.col("hit.item").alias("id_client"), F.col("hit.count").cast("bigint").alias("signals_est"))
 
 
 def heavy_hitter_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,5 +48,11 @@ def heavy_hitter_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stratified_signal_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Each raw signal kept independently with probability ``fraction``."""
-    return read_signals(spark, folder).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Each raw signal kept independently with probability ``fraction``.
+
+    The choice is a hash of the seed and the row's place in its file, so it
+    does not depend on how the files are split or on the cluster.
+    """
+    signals = read_signals(spark, folder)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return signals.where(F.pmod(place, F.lit(1_000_000_007)) < int(fraction * 1_000_000_007)).select(signals.columns)

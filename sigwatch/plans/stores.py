@@ -8,8 +8,12 @@ per copy.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sigwatch.functions import payload, times
 from sigwatch.operators import approval, contracts, identity, ordered
@@ -23,6 +27,7 @@ from sigwatch.schemas import (
     STORED_COLUMNS,
     fields_for,
 )
+from sigwatch.session import work_dir
 from sigwatch.sources.tables import read_messages, read_table
 
 WAREHOUSE_TABLE = "warehouse_events"
@@ -101,9 +106,23 @@ def repair_rows(warehouse: DataFrame, audited: DataFrame, load_time: Column, buc
 
 
 def repair_audited_from_warehouse(spark: SparkSession, folder: str, load_time: Column | None = None) -> DataFrame:
-    """Rows that bring the audited table level with the warehouse."""
+    """Rows that bring the audited table level with the warehouse, appended to the audited table.
+
+    The tables of ``folder`` are never changed: the rows go to ``audited_repairs``
+    in the work folder, one folder per input, which counts as part of the
+    audited table.  A second repair therefore finds nothing to add; the
+    result is all rows that repairs have added.
+    """
     clock = load_time if load_time is not None else F.lit(DEFAULT_LOAD_TIME).cast("timestamp_ntz")
-    return repair_rows(_warehouse(spark, folder), _audited(spark, folder), clock, identity.id_buckets(spark))
+    name = hashlib.sha256(os.path.join(folder, "").encode()).hexdigest()[:16]
+    path = os.path.join(work_dir(spark), "audited_repairs", name)
+    audited = _audited(spark, folder)
+    schema = T.StructType([audited.schema[c] for c in ("id", *ANALYTICAL_COLUMNS, "load_datetime")])
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    repaired = spark.read.schema(schema).parquet(path)
+    repair_rows(_warehouse(spark, folder), audited.unionByName(repaired), clock, identity.ID_BUCKETS).write.mode(
+        "append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def duplicate_groups(warehouse: DataFrame) -> DataFrame:
@@ -117,6 +136,26 @@ def warehouse_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_groups(_warehouse(spark, folder))
 
 
+def surplus_rows(warehouse: DataFrame) -> DataFrame:
+    """``id, first_id`` of every row that equals one of a smaller id in all other columns."""
+    digest = F.struct(*ANALYTICAL_COLUMNS)
+    rows = warehouse.select("id", digest.alias("row"))
+    firsts = rows.groupBy("row").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    return rows.join(firsts, "row").where(F.col("id") > F.col("first_id")).select("id", "first_id")
+
+
+def warehouse_surplus_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every warehouse row that repeats an earlier one under a new id, with the row it repeats."""
+    return surplus_rows(_warehouse(spark, folder))
+
+
+WAREHOUSE_SURPLUS_ROWS_SQL = """
+SELECT id, first_id FROM (
+  SELECT id, min(id) OVER (PARTITION BY type_event, kind_event, id_client, date_create, approved_by, approved_datetime) AS first_id
+  FROM warehouse_events)
+WHERE id > first_id
+"""
+
 ID_RANGE = 1 << 20
 
 

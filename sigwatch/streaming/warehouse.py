@@ -20,7 +20,6 @@ from sigwatch.operators import contracts, identity
 from sigwatch.operators.decode import decode_lenient
 from sigwatch.schemas import ANALYTICAL_COLUMNS, ANALYTICAL_TOPIC
 from sigwatch.sources import sinks
-from sigwatch.sources.tables import spread
 from sigwatch.sources.topics import TopicSource
 from sigwatch.streaming.common import Ledger, LedgerCursor, Trigger, sub
 
@@ -81,7 +80,7 @@ def to_stored(rows: DataFrame) -> DataFrame:
 def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buckets: int,
                batch: DataFrame, batch_id: int, cursor: LedgerCursor | None = None) -> None:
     cursor = cursor or LedgerCursor(out.ledger)
-    checked = checked_rows(spread(batch)).persist()
+    checked = checked_rows(batch).persist()
     try:
         base = max(first_free_id - 1, cursor.max_before(spark, batch_id, "last_id", default=0))
         accepted = checked.where(F.col("reason").isNull()).drop("reason")
@@ -107,7 +106,7 @@ def start_warehouse_load(spark: SparkSession, source: TopicSource, out: Warehous
                          trigger: Trigger = WAREHOUSE_TRIGGER) -> StreamingQuery:
     """Starts the load; ids continue after the largest id of ``existing_ids``."""
     first_free = int(existing_ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
-    buckets = identity.id_buckets(spark)
+    buckets = identity.ID_BUCKETS
     cursor = LedgerCursor(out.ledger)
     writer = (source.read_stream(spark).writeStream
               .foreachBatch(lambda df, bid: load_batch(spark, out, first_free, buckets, df, bid, cursor))

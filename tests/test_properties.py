@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sigwatch.operators import approval, decode, identity, ordered
 from sigwatch.plans import approvals, clients, messages, models, sketches, stores
 from sigwatch.schemas import ANALYTICAL_TOPIC, MESSAGE_SCHEMA
+from sigwatch.streaming.review import receipt_text
 
 from .sqlcheck import spark_rows
 
@@ -131,12 +132,43 @@ def test_heavy_hitters_bounds(spark, sf_medium):
     assert all(abs(got[c] - exact[c]) <= 0.001 * n for c in got)
 
 
-def test_heavy_hitters_with_tiny_summaries(spark, sf_medium):
-    signals = spark.read.parquet(f"{sf_medium}/problem_signals.parquet").repartition(4)
-    n = signals.count()
-    exact = Counter(r["id_client"] for r in signals.collect() if r["id_client"] is not None)
-    got = {r["id_client"]: r["signals_est"] for r in sketches.heavy_hitters(signals, k=50).collect()}
-    assert all(exact[c] - n / 51 <= got[c] <= exact[c] for c in got)
+def test_heavy_hitters_among_more_clients_than_the_sketch_tracks(spark):
+    rows = spark.range(200_000).selectExpr("CASE WHEN id % 50 = 0 THEN 'hot' WHEN id % 7 = 0 THEN NULL ELSE concat('c', id) END AS id_client")
+    got = {r.id_client: r.signals_est for r in sketches.heavy_hitters(rows, tracked=2_000).collect()}
+    assert got.keys() == {"hot"} and abs(got["hot"] - 4_000) <= 200
+
+
+def test_sample_and_ids_do_not_depend_on_the_cluster(spark, sf_medium):
+    def results(partitions, split):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            return [set(map(tuple, job(spark, sf_medium).collect()))
+                    for job in (sketches.stratified_signal_sample, messages.assign_row_ids)]
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+    assert results("3", "20k") == results("50", "128m")
+
+
+def test_rejected_messages_are_stored_or_stop_the_job(spark, sf_small):
+    bad = messages.quarantine_monitoring_messages(spark, sf_small)
+    assert bad.count() > 0 and bad.inputFiles()
+    with pytest.raises(Exception, match="rejected message"):
+        messages.decode_monitoring_strict(spark, sf_small, fail_on_bad=True).collect()
+
+
+def test_repair_appends_once(spark, sf_small):
+    first = stores.repair_audited_from_warehouse(spark, sf_small).count()
+    assert first > 0
+    assert stores.repair_audited_from_warehouse(spark, sf_small).count() == first
+
+
+def test_receipt_time_inside_a_daylight_saving_gap(spark):
+    """02:30 Moscow time does not exist on that day in the session's zone, New York."""
+    row = spark.sql("SELECT 'A' type_event, 'B' kind_event, '1' id_client, timestamp_millis(1710027000007) date_create")
+    assert "dateCreate=2024-03-10 02:30:00.007)" in row.select(receipt_text(row)).first()[0]
 
 
 def test_approx_distinct_within_five_percent(spark, sf_medium):
