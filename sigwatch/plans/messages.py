@@ -15,7 +15,7 @@ from sigwatch.schemas import (
     MONITORING_TOPIC,
     fields_for,
 )
-from sigwatch.session import new_run_dir
+from sigwatch.session import written
 from sigwatch.sources.tables import read_messages, read_table
 
 MONITORING_TABLE = "monitoring_messages"
@@ -50,21 +50,14 @@ def decode_analytical_strict(spark: SparkSession, folder: str, fail_on_bad: bool
     return decode.decode_strict(_analytical(spark, folder), ANALYTICAL_TOPIC, fail_on_bad=fail_on_bad)
 
 
-def _set_aside(rejected: DataFrame, name: str) -> DataFrame:
-    """Writes rejected messages to a quarantine table in the work folder and reads it back."""
-    path = new_run_dir(rejected.sparkSession, name)
-    rejected.write.parquet(path)
-    return rejected.sparkSession.read.schema(rejected.schema).parquet(path)
-
-
 def quarantine_monitoring_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Review-topic messages the strict decoder rejects, with one reason each."""
-    return _set_aside(decode.quarantine(_monitoring(spark, folder), MONITORING_TOPIC), "quarantine_monitoring")
+    """Review-topic messages the strict decoder rejects, with one reason each, from the quarantine table written here."""
+    return written(decode.quarantine(_monitoring(spark, folder), MONITORING_TOPIC), "quarantine_monitoring")
 
 
 def quarantine_analytical_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Approved-signal messages the strict decoder rejects, with one reason each."""
-    return _set_aside(decode.quarantine(_analytical(spark, folder), ANALYTICAL_TOPIC), "quarantine_analytical")
+    """Approved-signal messages the strict decoder rejects, with one reason each, from the quarantine table written here."""
+    return written(decode.quarantine(_analytical(spark, folder), ANALYTICAL_TOPIC), "quarantine_analytical")
 
 
 def _both_topics(spark, folder) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sigwatch.functions import times
 from sigwatch.operators import approval
 from sigwatch.schemas import KNOWN_KINDS
-from sigwatch.session import work_dir
+from sigwatch.session import written
 from sigwatch.sources.tables import read_signals, read_table
 
 SEED = 7
@@ -72,9 +72,8 @@ RISK_FEATURES = ["signals_recent", "lawsuits_recent", "reviewed_recent", "bankru
 
 
 def bankruptcy_risk(signals: DataFrame) -> DataFrame:
-    # the monthly counts feed several training passes; a reliable checkpoint cuts their lineage
-    work_dir(signals.sparkSession)
-    monthly = monthly_counts(signals).checkpoint()
+    # the monthly counts feed several training passes; a written table cuts their lineage
+    monthly = written(monthly_counts(signals), "model-input")
     last = monthly.agg(F.max("m")).first()[0]
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
     train = assembler.transform(client_month_features(monthly).where(F.col("m") < last))
@@ -114,8 +113,7 @@ def delay_model(train: DataFrame):
 
 
 def delay_forecast(warehouse: DataFrame) -> DataFrame:
-    work_dir(warehouse.sparkSession)
-    rows = review_delays(warehouse).checkpoint()
+    rows = written(review_delays(warehouse), "model-input")
     model = delay_model(rows.where(~F.col("held_out")))
     out = model.transform(rows)
     return out.select("id", "kind_event", F.col("weekday").cast("int"), F.col("hour").cast("int"), "delay_s",
@@ -143,8 +141,7 @@ def kind_mix(signals: DataFrame) -> DataFrame:
 
 
 def kind_clusters(signals: DataFrame, k: int = CLUSTERS) -> DataFrame:
-    work_dir(signals.sparkSession)
-    mix = kind_mix(signals).checkpoint()
+    mix = written(kind_mix(signals), "model-input")
     data = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(mix)
     model = KMeans(k=k, seed=SEED, maxIter=30, featuresCol="features", predictionCol="cluster").fit(data)
     return model.transform(data).select("id_client", F.col("cluster").cast("int"), "signals", *SHARE_COLUMNS)

@@ -44,6 +44,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh table in the work folder and read back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHARED: set[str] = set()
 
 
