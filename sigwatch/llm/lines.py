@@ -16,10 +16,10 @@ from sigwatch.llm.staging import staged
 from sigwatch.session import map_arrow
 
 SHINGLE = 8
-BANDS, BAND_ROWS = 10, 4
+BANDS, BAND_ROWS = 8, 3
 SIFT_BITS = 1 << 25
 
-_MASKS = np.random.default_rng(5).integers(0, 2**32, (BANDS * BAND_ROWS, 1), np.uint32)
+_MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
 _MIX = np.random.default_rng(6).integers(0, 2**63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -41,14 +41,23 @@ def shingle_hashes(lines: list[str]) -> list[np.ndarray]:
     return found
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted different values; several times faster here than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
 def band_keys(lines: list[str]) -> np.ndarray:
     """One 64-bit key per line and band of its MinHash signature.
 
-    Each of the 40 values is the least shingle hash after flipping a fixed
-    set of bits.  Lines at a Jaccard similarity of 0.8 share one of the 10
+    Each of the 24 values is the least shingle hash after flipping a fixed
+    set of bits.  Lines at a Jaccard similarity of 0.8 share one of the 8
     bands with a probability above 0.99, and closer lines more surely.
     """
-    least = np.stack([np.bitwise_xor(_MASKS, h).min(axis=1) for h in shingle_hashes(lines)])
+    found = shingle_hashes(lines)
+    starts = np.cumsum([0, *map(len, found[:-1])])
+    joined = np.concatenate(found)
+    least = np.stack([np.minimum.reduceat(joined ^ mask, starts) for mask in _MASKS], axis=1)
     mixed = (least.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _MIX).sum(axis=2, dtype=np.uint64)
     mixed ^= mixed >> np.uint64(29)
     return (mixed * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
@@ -83,7 +92,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for band in cells(batches, "line"):
-            lines = np.unique(band.column("line").to_numpy())
+            lines = distinct(band.column("line").to_numpy())
             key = xxhash.xxh64_intdigest(lines.tobytes()) >> 1
             yield np.full(len(lines), key), lines
 
@@ -130,7 +139,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, block_rows: int = 2_
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for cell in cells(batches, "line"):
             ids = cell.column("line").to_numpy()
-            sets = [np.unique(h) for h in shingle_hashes(cell.column("words").to_pylist())]
+            sets = [distinct(h) for h in shingle_hashes(cell.column("words").to_pylist())]
             sizes = np.array([len(s) for s in sets])
 
             def near(i: int, others: np.ndarray) -> np.ndarray:
