@@ -22,9 +22,6 @@ from sigwatch.schemas import Field
 
 CORRUPT = "_corrupt"
 
-# Reject reasons of the strict decoders, in the order they are tested.
-REJECT_REASONS = ["null_message", "malformed", "unknown_field", "wrong_type", "bad_time"]
-
 STRICT_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowSingleQuotes": "false",
@@ -47,19 +44,44 @@ def trim_json_ws(text: Column) -> Column:
     return F.trim(text, F.lit(" \t\n\r"))
 
 
+def _raw_value_patterns() -> tuple[str, str]:
+    """Patterns of one JSON string, and of any JSON value with up to five levels of nesting."""
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    inner = rf'[^"{{}}\[\]]++|{string}'
+    for _ in range(4):
+        inner = rf'[^"{{}}\[\]]++|{string}|[{{\[](?:{inner})*+[}}\]]'
+    return string, rf'(?:[^"{{}}\[\],\s]++|{string}|[{{\[](?:{inner})*+[}}\]])'
+
+
+_STRING, _VALUE = _raw_value_patterns()
+# Spark rewrites fractions, exponents, negative zeros and nested values only
+_REWRITTEN = r"[0-9][.eE]|-0|:\s*[{\[]"
+
+
+def as_written(text: Column, key: str, value: Column) -> Column:
+    """``value`` of a top-level ``key``, with numbers, objects and arrays as they stand in ``text``.
+
+    Spark's JSON functions turn 7.10 into 7.1 and drop spaces in objects.
+    Values nested more than five levels deep keep Spark's form.
+    """
+    member = rf'\s*+{_STRING}\s*+:\s*+{_VALUE}\s*+,'
+    token = F.regexp_extract(text, rf'^\s*+\{{(?:{member})*\s*+"{key}"\s*+:\s*+({_VALUE})', 1)
+    return F.when(value.isNotNull() & text.rlike(_REWRITTEN) & token.rlike(r"^[-0-9{\[]"), token).otherwise(value)
+
+
 def lenient_struct(text: Column, fields: list[Field]) -> Column:
     """All-text struct of the payload keys, as ``from_json`` reads it."""
     schema = T.StructType([T.StructField(f.wire, T.StringType()) for f in fields])
     return F.from_json(text, schema)
 
 
-def lenient_columns(parsed: Column, fields: list[Field]) -> list[Column]:
-    """Snake-case columns from a lenient parse (a column holding ``lenient_struct``);
-    times become instants."""
+def lenient_columns(text: Column, parsed: Column, fields: list[Field]) -> list[Column]:
+    """Snake-case columns from a message's text and its lenient parse (a column holding
+    ``lenient_struct``); times become instants."""
     out = []
     for f in fields:
         raw = parsed.getField(f.wire)
-        out.append((times.text_to_instant(raw) if f.is_time else raw).alias(f.column))
+        out.append((times.text_to_instant(raw) if f.is_time else as_written(text, f.wire, raw)).alias(f.column))
     return out
 
 
@@ -173,7 +195,7 @@ def strict_columns(fields: list[Field]) -> list[Column]:
         if f.is_time:
             col = F.col(time_column(f))
         else:
-            col = F.try_variant_get(parsed.getField(f.wire), "$", "string")
+            col = as_written(F.col(TEXT), f.wire, F.try_variant_get(parsed.getField(f.wire), "$", "string"))
         out.append(col.alias(f.column))
     return out
 

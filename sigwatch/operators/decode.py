@@ -31,9 +31,10 @@ def decode_lenient(messages: DataFrame, topic: str, keep: list[str] | None = Non
     """
     keep = MESSAGE_ID if keep is None else keep
     fields = fields_for(topic)
-    parsed = messages.select(
-        *keep, payload.lenient_struct(payload.payload_text(F.col("value")), fields).alias("_parsed"))
-    return behind_barrier(parsed, [*[F.col(c) for c in keep], *payload.lenient_columns(F.col("_parsed"), fields)])
+    texts = messages.select(*keep, payload.payload_text(F.col("value")).alias(payload.TEXT))
+    parsed = texts.withColumn("_parsed", payload.lenient_struct(F.col(payload.TEXT), fields))
+    columns = payload.lenient_columns(F.col(payload.TEXT), F.col("_parsed"), fields)
+    return behind_barrier(parsed, [*[F.col(c) for c in keep], *columns])
 
 
 def strict_verdict(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from sigwatch.functions import times
 from sigwatch.operators import approval, ordered
+from sigwatch.session import share_package
 from sigwatch.sources.tables import read_signals, read_table
 
 BUCKET_MS = times.HOUR_MS
@@ -60,6 +61,7 @@ def id_variants(signals: DataFrame) -> DataFrame:
 
 def client_id_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Client ids written in several ways that normalize to the same text."""
+    share_package(spark)
     return id_variants(_signals(spark, folder))
 
 

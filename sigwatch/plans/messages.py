@@ -15,7 +15,7 @@ from sigwatch.schemas import (
     MONITORING_TOPIC,
     fields_for,
 )
-from sigwatch.session import written
+from sigwatch.session import share_package, written
 from sigwatch.sources.tables import read_messages, read_table
 
 MONITORING_TABLE = "monitoring_messages"
@@ -90,6 +90,7 @@ def invalid_utf8_rows(messages: DataFrame) -> DataFrame:
 
 def invalid_utf8_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Messages of both topics whose payload bytes are not valid UTF-8."""
+    share_package(spark)
     return invalid_utf8_rows(_both_topics(spark, folder))
 
 

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigwatch.functions import times
@@ -25,63 +25,74 @@ from sigwatch.sources.tables import read_signals, read_table
 SEED = 7
 
 
-def _month_index(ts) -> F.Column:
+def _month_index(ts) -> Column:
     d = times.business_date(ts)
     return F.year(d) * 12 + F.month(d) - 1
 
 
+KIND_COUNTS = [k.lower() for k in KNOWN_KINDS] + ["other"]
+
+
+def kind_counts() -> list[Column]:
+    """Signals of each known kind, and of all others together."""
+    kind = F.col("kind_event")
+    return [*[F.count_if(F.coalesce(kind == k, F.lit(False))).alias(k.lower()) for k in KNOWN_KINDS],
+            F.count_if(~F.coalesce(kind.isin(KNOWN_KINDS), F.lit(False))).alias("other")]
+
+
 def monthly_counts(signals: DataFrame) -> DataFrame:
-    """Per client and business month with signals: all, lawsuits, bankruptcies, reviewed."""
+    """Per client and business month with signals: how many were reviewed, and how many of each kind."""
     rows = signals.where(F.col("id_client").isNotNull() & F.col("date_create").isNotNull())
-    kind = F.col("kind_event")
     return rows.groupBy("id_client", _month_index(F.col("date_create")).alias("m")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.coalesce(kind == "LAW_SUITS", F.lit(False))).alias("law"),
-        F.count_if(F.coalesce(kind == "BANKRUPTCY", F.lit(False))).alias("bk"),
-        F.count_if(~approval.is_auto(F.col("type_event"))).alias("rev"),
-    )
+        F.count_if(~approval.is_auto(F.col("type_event"))).alias("reviewed"), *kind_counts())
 
 
-def client_month_features(monthly: DataFrame, months: int = 3) -> DataFrame:
-    """Per client and month with signals: trailing counts and next month's bankruptcy flag."""
-    trailing = Window.partitionBy("id_client").orderBy("m").rangeBetween(-(months - 1), 0)
-    history = Window.partitionBy("id_client").orderBy("m").rangeBetween(Window.unboundedPreceding, 0)
-    feats = monthly.select(
-        "id_client", "m",
-        F.sum("n").over(trailing).alias("signals_recent"),
-        F.sum("law").over(trailing).alias("lawsuits_recent"),
-        F.sum("rev").over(trailing).alias("reviewed_recent"),
-        F.sum("bk").over(history).alias("bankruptcies_so_far"),
-    )
-    nxt = monthly.select("id_client", (F.col("m") - 1).alias("m"), (F.col("bk") > 0).cast("double").alias("label"))
-    return feats.join(nxt, ["id_client", "m"], "left").fillna({"label": 0.0})
-
-
-def features_as_of(monthly: DataFrame, month: int, months: int = 3) -> DataFrame:
-    """Every client's features as of ``month``: counts of the trailing months up to it."""
-    recent = F.col("m") > month - months
-    return monthly.where(F.col("m") <= month).groupBy("id_client").agg(
-        F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("signals_recent"),
-        F.sum(F.when(recent, F.col("law")).otherwise(0)).alias("lawsuits_recent"),
-        F.sum(F.when(recent, F.col("rev")).otherwise(0)).alias("reviewed_recent"),
-        F.sum("bk").alias("bankruptcies_so_far"),
-    )
+QUIET_CAP = 3
+RISK_FEATURES = ["quiet_months", "reviewed_so_far", *[f"{k}_so_far" for k in KIND_COUNTS]]
+
+
+def client_histories(monthly: DataFrame, last: int) -> DataFrame:
+    """Per client and month with signals: counts of the whole history so far, and what came next.
+
+    ``gap`` is the number of months until the next one with signals, or until
+    ``last``; ``next_bankruptcy`` says whether that month brought a bankruptcy.
+    """
+    months = Window.partitionBy("id_client").orderBy("m")  # a row per month, however many signals it had
+    return monthly.select(
+        "id_client", "m", *[F.sum(c).over(months).alias(f"{c}_so_far") for c in ["reviewed", *KIND_COUNTS]],
+        (F.coalesce(F.lead("m").over(months), F.lit(last)) - F.col("m")).alias("gap"),
+        F.coalesce((F.lead("bankruptcy").over(months) > 0).cast("double"), F.lit(0.0)).alias("next_bankruptcy"),
+        F.lead("m").over(months).isNull().alias("latest"))
 
 
-RISK_FEATURES = ["signals_recent", "lawsuits_recent", "reviewed_recent", "bankruptcies_so_far"]
+def observed_months(histories: DataFrame) -> DataFrame:
+    """Every month from a client's first signal on, quiet ones included, with next month's bankruptcy as ``label``.
+
+    Quiet months after the third look alike to the model, so they form one
+    row with their number as ``weight``.
+    """
+    calm = F.col("gap") - 1  # months that were followed by one without signals
+    states = [F.struct(F.lit(q).alias("quiet_months"),
+                       (F.greatest(calm - q, F.lit(0)) if q == QUIET_CAP else (calm > q).cast("int")).cast("double").alias("weight"),
+                       F.lit(0.0).alias("label")) for q in range(QUIET_CAP + 1)]
+    states.append(F.struct(F.least(calm, F.lit(QUIET_CAP)).alias("quiet_months"), F.lit(1.0).alias("weight"),
+                           F.col("next_bankruptcy").alias("label")))
+    return (histories.where("gap > 0").select("*", F.explode(F.array(*states)).alias("state"))
+            .select(*RISK_FEATURES[1:], "state.*").where("weight > 0"))
 
 
 def bankruptcy_risk(signals: DataFrame) -> DataFrame:
     # the monthly counts feed several training passes; a written table cuts their lineage
     monthly = written(monthly_counts(signals), "model-input")
     last = monthly.agg(F.max("m")).first()[0]
+    histories = client_histories(monthly, last)
     assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
-    train = assembler.transform(client_month_features(monthly).where(F.col("m") < last))
-    model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
-    scored = model.transform(assembler.transform(features_as_of(monthly, last)))
+    model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label", weightCol="weight").fit(
+        assembler.transform(written(observed_months(histories), "model-input")))
+    now = histories.where("latest").withColumn("quiet_months", F.least(F.lit(last) - F.col("m"), F.lit(QUIET_CAP)))
     as_of = F.make_date(F.lit(last // 12), F.lit(last % 12 + 1), F.lit(1))
-    return scored.select("id_client", as_of.alias("as_of_month"), *RISK_FEATURES,
-                         vector_to_array("probability")[1].alias("risk"))
+    return model.transform(assembler.transform(now)).select(
+        "id_client", as_of.alias("as_of_month"), *RISK_FEATURES, vector_to_array("probability")[1].alias("risk"))
 
 
 def client_bankruptcy_risk(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,10 +101,12 @@ def client_bankruptcy_risk(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_delays(warehouse: DataFrame) -> DataFrame:
-    rows = warehouse.where(~approval.is_auto(F.col("type_event")) & F.col("kind_event").isNotNull()
+    """Reviewed signals with what the forecast looks at; kinds that are missing or unknown share number 0."""
+    rows = warehouse.where(~approval.is_auto(F.col("type_event"))
                            & F.col("date_create").isNotNull() & F.col("approved_datetime").isNotNull())
     return rows.select(
         "id", "kind_event",
+        F.coalesce(F.array_position(F.array(*map(F.lit, KNOWN_KINDS)), F.col("kind_event")), F.lit(0)).alias("kind_no"),
         (F.weekday("date_create") + 1).alias("weekday"),
         F.hour("date_create").alias("hour"),
         times.ntz_diff_seconds(F.col("approved_datetime"), F.col("date_create")).alias("delay_s"),
@@ -102,20 +115,21 @@ def review_delays(warehouse: DataFrame) -> DataFrame:
 
 
 def delay_model(train: DataFrame):
+    """Fits on one weighted row per kind, weekday and hour, however many signals there are."""
+    means = train.groupBy("kind_no", "weekday", "hour").agg(
+        F.avg("delay_s").alias("delay_s"), F.count("*").cast("double").alias("weight"))
     stages = [
-        StringIndexer(inputCol="kind_event", outputCol="kind_ix", handleInvalid="keep"),
-        OneHotEncoder(inputCols=["kind_ix", "weekday", "hour"], outputCols=["kind_oh", "wd_oh", "hour_oh"],
+        OneHotEncoder(inputCols=["kind_no", "weekday", "hour"], outputCols=["kind_oh", "wd_oh", "hour_oh"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=["kind_oh", "wd_oh", "hour_oh"], outputCol="features"),
-        LinearRegression(labelCol="delay_s", regParam=0.1, elasticNetParam=0.0),
+        LinearRegression(labelCol="delay_s", weightCol="weight", regParam=0.1, elasticNetParam=0.0),
     ]
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(written(means, "model-input"))
 
 
 def delay_forecast(warehouse: DataFrame) -> DataFrame:
-    rows = written(review_delays(warehouse), "model-input")
-    model = delay_model(rows.where(~F.col("held_out")))
-    out = model.transform(rows)
+    rows = review_delays(warehouse)
+    out = delay_model(rows.where(~F.col("held_out"))).transform(rows)
     return out.select("id", "kind_event", F.col("weekday").cast("int"), F.col("hour").cast("int"), "delay_s",
                       F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_delay_s"), "held_out")
 
@@ -126,18 +140,14 @@ def review_delay_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLUSTERS = 4
-SHARE_COLUMNS = [k.lower() + "_share" for k in KNOWN_KINDS] + ["other_share"]
+SHARE_COLUMNS = [f"{k}_share" for k in KIND_COUNTS]
 
 
 def kind_mix(signals: DataFrame) -> DataFrame:
-    rows = signals.where(F.col("id_client").isNotNull())
-    kind = F.col("kind_event")
-    counts = [F.count_if(F.coalesce(kind == k, F.lit(False))).alias(k.lower()) for k in KNOWN_KINDS]
-    counts.append(F.count_if(~F.coalesce(kind.isin(KNOWN_KINDS), F.lit(False))).alias("other"))
-    per_client = rows.groupBy("id_client").agg(F.count(F.lit(1)).alias("signals"), *counts)
-    names = [k.lower() for k in KNOWN_KINDS] + ["other"]
+    per_client = signals.where(F.col("id_client").isNotNull()).groupBy("id_client").agg(
+        F.count(F.lit(1)).alias("signals"), *kind_counts())
     return per_client.select("id_client", "signals",
-                             *[(F.col(n) / F.col("signals")).alias(f"{n}_share") for n in names])
+                             *[(F.col(k) / F.col("signals")).alias(f"{k}_share") for k in KIND_COUNTS])
 
 
 def kind_clusters(signals: DataFrame, k: int = CLUSTERS) -> DataFrame:
@@ -153,25 +163,33 @@ def client_kind_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HORIZON_DAYS = 7
-HISTORY_WEEKS = 4
+WEEK_WEIGHT = 0.8
+
 
+def volume_forecast(signals: DataFrame, horizon: int = HORIZON_DAYS, week_weight: float = WEEK_WEIGHT) -> DataFrame:
+    """Per kind and coming day, the mean count of that weekday over all weeks so far.
 
-def volume_forecast(signals: DataFrame, horizon: int = HORIZON_DAYS, weeks: int = HISTORY_WEEKS) -> DataFrame:
+    Each week weighs ``week_weight`` times the week after it.  Days without
+    signals count as zero.
+    """
     rows = signals.where(F.col("kind_event").isNotNull() & F.col("date_create").isNotNull())
     daily = rows.groupBy("kind_event", times.business_date(F.col("date_create")).alias("day")).agg(
         F.count(F.lit(1)).alias("n"))
-    last_day = daily.agg(F.max("day")).scalar()
-    recent = daily.where(F.col("day") > F.date_sub(last_day, 7 * weeks))
-    # days without signals count as zero: the sum is divided by the number of weeks
-    per_weekday = recent.groupBy("kind_event", F.weekday("day").alias("wd")).agg(
-        (F.sum("n") / F.lit(float(weeks))).alias("forecast"))
-    kinds = recent.select("kind_event").distinct()
-    future = kinds.select("kind_event", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")).withColumn(
-        "day", F.date_add(last_day, F.col("ahead"))).withColumn("wd", F.weekday("day"))
-    return future.join(per_weekday, ["kind_event", "wd"], "left").select(
-        "kind_event", "day", F.coalesce(F.col("forecast"), F.lit(0.0)).alias("forecast"))
+    first_day, last_day = daily.agg(F.min("day")).scalar(), daily.agg(F.max("day")).scalar()
+    age = F.date_diff(last_day, F.col("day"))
+    faded = F.sum(F.col("n") * F.pow(F.lit(week_weight), F.floor(age / 7))).alias("faded")
+    per_weekday = daily.groupBy("kind_event", (age % 7).alias("before")).agg(faded)
+    # the weights of all weeks since the first day add up to a geometric series
+    weeks = F.floor((F.date_diff(last_day, first_day) - F.col("before")) / 7) + 1
+    weights = (1 - F.pow(F.lit(week_weight), weeks)) / (1 - week_weight)
+    future = daily.select("kind_event").distinct().select(
+        "kind_event", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")).withColumn(
+        "before", F.pmod(-F.col("ahead"), F.lit(7)))
+    return future.join(per_weekday, ["kind_event", "before"], "left").select(
+        "kind_event", F.date_add(last_day, F.col("ahead")).alias("day"),
+        F.coalesce(F.col("faded") / weights, F.lit(0.0)).alias("forecast"))
 
 
 def daily_signal_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Next days' signals per kind: same-weekday average over the last four weeks."""
+    """Next days' signals per kind: weighted same-weekday average over all weeks so far."""
     return volume_forecast(read_signals(spark, folder))

@@ -23,8 +23,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     ``spark.checkpoint.dir`` when the cluster names one; otherwise the
-    SparkContext's checkpoint folder if one was set, else a folder under the
-    session's warehouse folder, which then becomes the checkpoint folder.
+    SparkContext's checkpoint folder if one was set.  With neither, a local
+    session gets a folder under its warehouse folder, which then becomes the
+    checkpoint folder, and a cluster is refused.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     current = spark.sparkContext.getCheckpointDir()
@@ -34,6 +35,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     fallback = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sigwatch_checkpoints"
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback

@@ -1,5 +1,6 @@
 """Laws of the jobs without an exact SQL statement: brute force, bounds, plans."""
 
+import datetime
 import json
 import math
 import os
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sigwatch.operators import approval, decode, identity, ordered
 from sigwatch.plans import approvals, clients, messages, models, sketches, stores
-from sigwatch.schemas import ANALYTICAL_TOPIC, MESSAGE_SCHEMA
+from sigwatch.schemas import ANALYTICAL_TOPIC, MESSAGE_SCHEMA, MONITORING_TOPIC
 from sigwatch.streaming.review import receipt_text
 
 from .sqlcheck import spark_rows
@@ -219,11 +220,44 @@ def test_daily_load_reconciliation_totals(spark, sf_medium):
     assert out.select("day").distinct().count() == out.count()
 
 
-def test_review_backlog_counts(spark, sf_medium):
-    out = messages.review_backlog(spark, sf_medium)
-    assert out.where("pending <= 0").count() == 0
-    sent = messages.decode_monitoring_strict(spark, sf_medium).count()
-    assert out.agg(F.sum("pending")).first()[0] <= sent
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_review_backlog_is_sent_less_approved(spark, request, which):
+    folder = request.getfixturevalue(which)
+    columns = ["type_event", "kind_event", "id_client", "date_create"]
+    sent = Counter(map(tuple, messages.decode_monitoring_strict(spark, folder).select(columns).collect()))
+    back = Counter(map(tuple, messages.decode_analytical_strict(spark, folder).select(columns).collect()))
+    found = {tuple(r[c] for c in columns): r["pending"] for r in messages.review_backlog(spark, folder).collect()}
+    assert found == dict(sent - back)
+
+
+@pytest.mark.parametrize("which", ["sf_medium", "odd_dir"])
+def test_late_signals_by_hand(spark, request, which):
+    folder = request.getfixturevalue(which)
+    day = 86_400_000
+    broker = spark.read.parquet(os.path.join(folder, "analytical_messages.parquet")).select(
+        "partition", "offset", F.unix_millis("timestamp").alias("at"))
+    decoded = messages.decode_analytical_lenient(spark, folder).select(
+        "partition", "offset", F.unix_millis("date_create").alias("created"))
+    created = Counter(map(tuple, decoded.collect()))
+    times_of = {(r["partition"], r["offset"]): r["at"] for r in broker.collect()}
+    expected = Counter()
+    for (partition, offset, made), n in created.items():
+        if made is not None and times_of[partition, offset] - made > day:
+            expected[partition, offset, times_of[partition, offset] - made] += n
+    found = Counter((r["partition"], r["offset"], r["lag_ms"]) for r in messages.late_signals(spark, folder).collect())
+    assert expected and found == expected
+
+
+def test_numbers_and_objects_keep_their_text(spark):
+    """Payloads made up for the test."""
+    values = ['{"typeEvent": 7.10, "kindEvent":1e2,"idClient":100.00}', '{"idClient": 1.0, "x": {"idClient": 9.90}, "kindEvent": "b 2.0"}',
+              '{"typeEvent": {"a": 1, "b": "}"}, "kindEvent": [1, 2.50], "idClient": -0}']
+    rows = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset bigint, value binary")
+    lenient = decode.decode_lenient(rows, MONITORING_TOPIC).orderBy("offset").collect()
+    assert [tuple(r)[2:5] for r in lenient] == [
+        ("7.10", "1e2", "100.00"), (None, "b 2.0", "1.0"), ('{"a": 1, "b": "}"}', "[1, 2.50]", "-0")]
+    strict = decode.decode_strict(rows, MONITORING_TOPIC).collect()
+    assert [tuple(r)[2:5] for r in strict] == [("7.10", "1e2", "100.00")]
 
 
 def test_route_partitions_the_input(spark, odd_dir):
@@ -246,6 +280,37 @@ def test_models_shapes(spark, sf_medium):
     assert forecast.groupBy("kind_event").count().where(f"count != {models.HORIZON_DAYS}").count() == 0
 
 
+def test_volume_forecast_weighs_all_weeks(spark):
+    start = datetime.datetime(2024, 1, 1, 9, tzinfo=datetime.UTC)
+    counts = {0: 3, 2: 1, 7: 5, 14: 8, 16: 2, 70: 4, 75: 1}  # signals by days since the start
+    rows = [("bank", "BANKRUPTCY", "c", start + datetime.timedelta(days=d)) for d, n in counts.items() for _ in range(n)]
+    signals = spark.createDataFrame(rows, "type_event string, kind_event string, id_client string, date_create timestamp")
+    found = {(r["day"] - start.date()).days: r["forecast"] for r in models.volume_forecast(signals, week_weight=0.5).collect()}
+    for day in range(76, 83):
+        past = [(0.5 ** ((75 - d) // 7), counts.get(d, 0)) for d in range(76) if (day - d) % 7 == 0]
+        assert found[day] == pytest.approx(sum(w * n for w, n in past) / sum(w for w, _ in past))
+
+
+def test_risk_follows_a_clients_history(spark):
+    """Made-up clients: every third has a lawsuit, and a bankruptcy a month later."""
+    def at(month):
+        return datetime.datetime(2024, month, 15, tzinfo=datetime.UTC)
+    rows = [("t", "LAW_SUITS" if c % 3 == 0 else "SUPPLIER_LOSS", str(c), at(1 + c % 5)) for c in range(90)]
+    rows += [("t", "BANKRUPTCY", str(c), at(2 + c % 5)) for c in range(0, 90, 3)]
+    rows += [("t", "LAW_SUITS", "new", at(6)), ("t", "SUPPLIER_LOSS", "calm", at(6))]
+    signals = spark.createDataFrame(rows, "type_event string, kind_event string, id_client string, date_create timestamp")
+    found = {r["id_client"]: r for r in models.bankruptcy_risk(signals).collect()}
+    assert len(found) == 92
+    assert found["new"]["risk"] > 2 * found["calm"]["risk"]
+    assert found["1"]["quiet_months"] == 3 and found["0"]["law_suits_so_far"] == 1
+    monthly = models.monthly_counts(signals)
+    last = 2024 * 12 + 5
+    months = models.observed_months(models.client_histories(monthly, last))
+    # every month from each client's first signal to the one before the last
+    assert months.agg(F.sum("weight")).first()[0] == sum(5 - c % 5 for c in range(90))
+    assert months.where("label = 1").count() == 30
+
+
 def test_delay_model_beats_the_constant_on_held_out_rows(spark, sf_medium):
     out = models.review_delay_forecast(spark, sf_medium)
     train_mean = out.where(~F.col("held_out")).agg(F.avg("delay_s")).first()[0]
