@@ -81,10 +81,6 @@ def business_to_millis(ntz: Column, zone: str = BUSINESS_ZONE) -> Column:
     return F.floor(ntz_micros(business_to_utc_wall(ntz, zone)) / 1000).cast("bigint")
 
 
-def business_to_instant(ntz: Column, zone: str = BUSINESS_ZONE) -> Column:
-    return F.timestamp_micros(ntz_micros(business_to_utc_wall(ntz, zone)))
-
-
 def instant_to_millis(ts: Column) -> Column:
     return F.unix_millis(ts)
 

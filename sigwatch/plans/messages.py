@@ -199,16 +199,8 @@ def assign_row_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def backlog(sent: DataFrame, approved: DataFrame) -> DataFrame:
     """Sent signals minus their approvals, compared on the four fields, null equal to null."""
-    k = sent.groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_k"))
-    j = approved.groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_j"))
-    j = j.select(*[F.col(c).alias(f"_a_{c}") for c in BUSINESS_COLUMNS], "_j")
-    cond = [F.col(c).eqNullSafe(F.col(f"_a_{c}")) for c in BUSINESS_COLUMNS]
-    on = cond[0]
-    for c in cond[1:]:
-        on = on & c
-    joined = k.join(j, on, "left")
-    pending = F.col("_k") - F.coalesce(F.col("_j"), F.lit(0))
-    return joined.select(*BUSINESS_COLUMNS, pending.alias("pending")).where(F.col("pending") > 0)
+    both = sent.withColumn("_n", F.lit(1)).unionByName(approved.withColumn("_n", F.lit(-1)))
+    return both.groupBy(*BUSINESS_COLUMNS).agg(F.sum("_n").alias("pending")).where(F.col("pending") > 0)
 
 
 def review_backlog(spark: SparkSession, folder: str) -> DataFrame:

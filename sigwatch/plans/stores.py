@@ -328,13 +328,14 @@ def kind_mix_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 def signal_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Signals per type, kind and month with every subtotal and the grand total."""
-    rows = _warehouse(spark, folder).select(
-        "type_event", "kind_event", F.trunc(F.to_date("date_create"), "month").alias("month"))
-    return rows.cube("type_event", "kind_event", "month").agg(
+    # counted first, so that the subtotals expand a row per combination and not per signal
+    counts = _warehouse(spark, folder).groupBy(
+        "type_event", "kind_event", F.trunc(F.to_date("date_create"), "month").alias("month")).agg(F.count("*").alias("n"))
+    return counts.cube("type_event", "kind_event", "month").agg(
         F.grouping("type_event").cast("boolean").alias("type_all"),
         F.grouping("kind_event").cast("boolean").alias("kind_all"),
         F.grouping("month").cast("boolean").alias("month_all"),
-        F.count(F.lit(1)).alias("signals"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("signals"),
     )
 
 

@@ -57,7 +57,6 @@ ANALYTICAL_FIELDS = BUSINESS_FIELDS + [
 BUSINESS_COLUMNS = [f.column for f in BUSINESS_FIELDS]
 ANALYTICAL_COLUMNS = [f.column for f in ANALYTICAL_FIELDS]
 STORED_COLUMNS = ["id"] + ANALYTICAL_COLUMNS
-AUDITED_COLUMNS = STORED_COLUMNS + ["load_datetime"]
 
 
 def fields_for(topic: str) -> list[Field]:
@@ -86,19 +85,3 @@ SIGNAL_SCHEMA = T.StructType([
     T.StructField("id_client", T.StringType()),
     T.StructField("date_create", T.TimestampType()),
 ])
-
-# DDL of the two SQL tables, derived from the field list.
-WAREHOUSE_DDL = (
-    "CREATE TABLE analytical_event (id INT GENERATED ALWAYS AS IDENTITY PRIMARY KEY, "
-    + ", ".join(
-        f"{f.column} {'TIMESTAMP' if f.is_time else f'VARCHAR({f.max_chars})'}"
-        for f in ANALYTICAL_FIELDS)
-    + ")"
-)
-AUDITED_DDL = (
-    "CREATE TABLE ANALYTICAL_EVENT (id INT AUTO_INCREMENT PRIMARY KEY, "
-    + ", ".join(
-        f"{f.column} {'TIMESTAMP' if f.is_time else f'VARCHAR({f.max_chars})'} NOT NULL"
-        for f in ANALYTICAL_FIELDS)
-    + ", load_datetime TIMESTAMP NOT NULL)"
-)

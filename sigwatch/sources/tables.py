@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sigwatch.schemas import MESSAGE_SCHEMA, SIGNAL_SCHEMA
+from sigwatch.schemas import SIGNAL_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -56,7 +56,3 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet",
 
 def read_signals_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, path, SIGNAL_SCHEMA, max_files_per_trigger=max_files_per_trigger)
-
-
-def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
