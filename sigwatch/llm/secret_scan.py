@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sigwatch.llm.spans import match_spans
 from sigwatch.llm.staging import staged
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+={0,2}"
+CANDIDATE = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}"
 NEAR = 40
 NUMBERS = ["length", "transitions", "coverage"]
 
@@ -62,16 +62,35 @@ def with_features(candidates: DataFrame, dictionary: list[str]) -> DataFrame:
                 F.slice(F.regexp_extract_all(F.lower("after"), word, F.lit(0)), 1, 1))))
 
 
-def train_filter(findings: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 8, seed: int = 3) -> PipelineModel:
-    """Learns from findings (the columns of ``find_candidates`` and ``label``, 1 for a real secret)."""
+def train_filter(findings: DataFrame, dictionary: list[str], trees: int = 30, depth: int = 8, seed: int = 3) -> PipelineModel | None:
+    """Learns from findings (the columns of ``find_candidates`` and ``label``, 1 for a real secret).
+
+    None if the findings do not hold both labels, since then nothing can be told apart.
+    """
+    rows = staged(with_features(findings, dictionary), "findings")
+    if rows.filter("label IS NOT NULL").select("label").distinct().count() < 2:
+        return None
     stages = [HashingTF(inputCol="path_parts", outputCol="path_vector", numFeatures=32),
               HashingTF(inputCol="neighbours", outputCol="neighbour_vector", numFeatures=128),
               VectorAssembler(inputCols=[*NUMBERS, "path_vector", "neighbour_vector"], outputCol="features"),
               RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed, featureSubsetStrategy="onethird")]
-    return Pipeline(stages=stages).fit(staged(with_features(findings, dictionary), "findings"))
+    return Pipeline(stages=stages).fit(rows.filter("label IS NOT NULL"))
+
+
+def judge_candidates(candidates: DataFrame, model: PipelineModel | None, dictionary: list[str], threshold: float = 0.5) -> DataFrame:
+    """The forest's verdict on every candidate (the columns of ``find_candidates``).
 
+    Returns ``doc_id, start, end, score, is_secret, value``.  Callers that also
+    learn from the candidates store them once and pass them here.  Without a
+    model no false alarm is known, and every candidate is a secret with score 1.
+    """
+    judged, score = candidates, F.lit(1.0)
+    if model is not None:
+        judged, score = model.transform(with_features(candidates, dictionary)), vector_to_array("probability")[1]
+    return judged.select("doc_id", "start", "end", score.alias("score"), (score >= threshold).alias("is_secret"), "value")
 
-def scan_secrets(files: DataFrame, model: PipelineModel, dictionary: list[str], threshold: float = 0.5) -> DataFrame:
+
+def scan_secrets(files: DataFrame, model: PipelineModel | None, dictionary: list[str], threshold: float = 0.5) -> DataFrame:
     """Every candidate of every whole text with the forest's verdict.
 
     Returns ``doc_id, start, end, score, is_secret, value``; positions count
@@ -79,6 +98,4 @@ def scan_secrets(files: DataFrame, model: PipelineModel, dictionary: list[str],
     alarms.  A null or empty text has no rows, repeated rows repeat theirs,
     and an empty table gives an empty result.
     """
-    judged = model.transform(with_features(find_candidates(files), dictionary))
-    score = vector_to_array("probability")[1]
-    return judged.select("doc_id", "start", "end", score.alias("score"), (score >= threshold).alias("is_secret"), "value")
+    return judge_candidates(find_candidates(files), model, dictionary, threshold)

@@ -209,6 +209,15 @@ def test_forest_separates_secrets_from_placeholders(spark):
     assert all(r.is_secret == bool(r.doc_id % 2) and texts[r.doc_id][r.start:r.end] == r.value for r in judged)
 
 
+def test_without_both_labels_every_candidate_stays(spark):
+    files = spark.createDataFrame([(1, None, "key 0123456789abcdef0123"), (2, "a", None)], "doc_id bigint, path string, text string")
+    found = secret_scan.find_candidates(files)
+    for findings in (found.withColumn("label", F.lit(0.0)), found.limit(0).withColumn("label", F.lit(1.0))):
+        assert secret_scan.train_filter(findings, VOCABULARY) is None
+    row, = secret_scan.scan_secrets(files, None, VOCABULARY).collect()
+    assert (row.doc_id, row.start, row.end, row.score, row.is_secret) == (1, 4, 24, 1.0, True)
+
+
 def test_licence_join_equals_comparison_with_every_template():
     rng = random.Random(7)
     words = sorted({w for t in licenses.TEMPLATES for w in licenses.folded(t).split()}) + [b"other", b"words"]
