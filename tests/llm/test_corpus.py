@@ -245,6 +245,25 @@ def test_phrases_are_counted_at_their_word(spark):
     assert row.base_labels == "apache-2,cc-by-nc,mit" and row.score == 1.0
 
 
+def test_notices_over_several_lines_need_the_name_of_their_license(spark):
+    texts = {
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as": "gpl",
+        "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General\n# Public License": "lgpl",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software": "mit",
+        "Released under the BSD License": "",
+        "Licensed under the Educational Community License, Version 2.0": "",
+        "Licensed under the Apache License, Version 1.0": "",
+        "GNU General Public License " + "far apart " * 30 + "This work is licensed under the": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.labels for r in licenses.find_licenses(docs).collect()} == dict(enumerate(texts.values()))
+    row = licenses.find_licenses(docs, {}, {"blue river stone paper lamp": "own"}).first()
+    assert row.labels == ""
+    own = spark.createDataFrame([(1, "a blue river\nstone lamp b")], "doc_id bigint, text string")
+    assert licenses.find_licenses(own, {}, {"blue river stone paper lamp": "own"}).first().labels == "own"
+
+
 def test_quality_measures_by_hand():
     for text in ["a b c a b c d", "x x x x", "a b\na b\n \na b", "", "é % <|> é", "one two three four"]:
         words = re.findall(r"[^\x20\x09-\x0D]+", text)
