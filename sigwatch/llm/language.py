@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sigwatch.llm.staging import staged
@@ -27,6 +27,11 @@ FAMILY_OF = {code: family for family, codes in FAMILIES.items() for code in code
 UNKNOWN = "und"
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter to tell its language by; false for a null text."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def letter_features(text: str | None, size: int) -> np.ndarray | None:
     """Frequencies of letter pairs and triples, hashed to ``size`` numbers of length 1; None without a letter."""
     lowered = (text or "").lower()
@@ -132,6 +137,19 @@ def _train_group(vectors: DataFrame, classes: dict[str, list[str]], rounds: int)
     return names, weights, offsets
 
 
+def fill_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with the predicted language in ``lang`` where it is null; it stays null if the model knows none."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.schema.get_field_index("lang")
+            langs = [lang or model.predict(text.as_py())[0] if lang is None else lang
+                     for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True)]
+            yield batch.set_column(at, "lang", pa.array(langs, pa.string()))
+
+    return docs.transform(map_arrow, fill, docs.schema) if model.groups else docs
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` of every whole text; only the text is looked at.
 

@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sigwatch.llm import embeddings, language, licenses, lines, mixing, packing, personal, quality, secret_scan, simhash
 from sigwatch.llm.components import connected_components
 from sigwatch.llm.jobs import default_tokenizer
@@ -293,6 +294,16 @@ def test_languages_on_held_out_documents(spark, sf_medium):
     assert model.predict("12 34 !") == ("und", 0.0)
 
 
+def test_pipeline_keeps_every_text_with_a_letter(spark):
+    texts = ["river stone", "12 34", None, "lamp", "é"]
+    rows = [(i // 2, t, None) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(0, "river stone"), (1, "lamp"), (2, "é")]
+    labelled = docs.unionByName(spark.createDataFrame([(9, "river bridge", "en")], docs.schema))
+    assert {r.lang for r in corpus_pipeline.identify_language(spark, labelled, "").collect()} == {"en"}
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(12)
     texts = [sentence(rng, rng.choice([3, 40, 300, 900, 3000])) + " it's ok <|endoftext|>" for _ in range(150)]
