@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -66,28 +67,46 @@ def _features(rows: DataFrame, size: int) -> DataFrame:
 
 
 class LanguageModel:
-    """Linear support vector machines in a tree: families at the top, languages below."""
+    """Linear support vector machines in a tree: families at the top, languages below.
+
+    Each family has a machine against all others.  Within a family, each pair
+    of languages has one, in the order of ``itertools.combinations``.
+    """
 
     def __init__(self, size: int):
         self.size = size
         self.groups: dict[str | None, tuple[list[str], np.ndarray, np.ndarray]] = {}
 
-    def choose(self, group: str | None, x: np.ndarray) -> tuple[str, float]:
-        """The best class of a group and how sure the choice is, from 0 to 1."""
-        names, weights, offsets = self.groups[group]
+    def choose(self, x: np.ndarray) -> tuple[str, float]:
+        """The best family and how sure the choice is, from 0 to 1."""
+        names, weights, offsets = self.groups[None]
         if len(names) == 1:
             return names[0], 1.0
         margins = np.clip(weights @ x + offsets, -30, 30)
         best = int(margins.argmax())
         return names[best], float(1 / (1 + np.exp(np.partition(margins, -2)[-2] - margins[best])))
 
+    def vote(self, family: str, x: np.ndarray) -> tuple[str, float]:
+        """The language of a family that wins most pairs, and how sure its closest pair is, from 0 to 1.
+
+        Equal votes are decided by the sum of margins.
+        """
+        names, weights, offsets = self.groups[family]
+        if len(names) == 1:
+            return names[0], 1.0
+        margins = np.zeros((len(names), len(names)))
+        margins[np.triu_indices(len(names), 1)] = np.clip(weights @ x + offsets, -30, 30)
+        margins -= margins.T
+        best = max(range(len(names)), key=lambda n: (np.count_nonzero(margins[n] > 0), margins[n].sum()))
+        return names[best], float(1 / (1 + np.exp(-2 * np.delete(margins[best], best).min())))
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score of a text; ``und`` and 0 if it is null or has no letter."""
         x = letter_features(text, self.size) if self.groups else None
         if x is None:
             return UNKNOWN, 0.0
-        family, sure = self.choose(None, x)
-        language, surer = self.choose(family, x)
+        family, sure = self.choose(x)
+        language, surer = self.vote(family, x)
         return language, sure * surer
 
 
@@ -113,24 +132,31 @@ def train_languages(labelled: DataFrame, sample: int = 1_000, size: int = 2048,
         return model
     vectors = rows.select("lang", array_to_vector("x").alias("features")).repartition(2).persist()
     try:
-        model.groups[None] = _train_group(vectors, families, rounds)
+        model.groups[None] = _train_families(vectors, families, rounds)
         for family, languages in families.items():
-            own = vectors.filter(F.col("lang").isin(languages))
-            model.groups[family] = _train_group(own, {lang: [lang] for lang in languages}, rounds)
+            model.groups[family] = _train_pairs(vectors, languages, rounds)
     finally:
         vectors.unpersist()
     return model
 
 
-def _train_group(vectors: DataFrame, classes: dict[str, list[str]], rounds: int):
-    names = list(classes)
+def _machine(vectors: DataFrame, languages: list[str], rounds: int) -> tuple[np.ndarray, float]:
+    """Weights and offset of the machine that separates ``languages`` from the other rows."""
+    rows = vectors.select(F.col("lang").isin(languages).cast("double").alias("label"), "features")
+    trained = LinearSVC(maxIter=rounds, regParam=1e-4, standardization=False).fit(rows)
+    return trained.coefficients.toArray(), trained.intercept
+
+
+def _train_pairs(vectors: DataFrame, names: list[str], rounds: int):
+    found = [_machine(vectors.filter(F.col("lang").isin(a, b)), [a], rounds) for a, b in combinations(names, 2)]
+    return names, np.array([w for w, _ in found]), np.array([b for _, b in found])
+
+
+def _train_families(vectors: DataFrame, families: dict[str, list[str]], rounds: int):
+    names = list(families)
     weights, offsets = np.zeros((len(names), 0)), np.zeros(len(names))
     if len(names) > 1:
-        trained = {}
-        for name in names if len(names) > 2 else names[:1]:
-            rows = vectors.select(F.col("lang").isin(classes[name]).cast("double").alias("label"), "features")
-            trained[name] = LinearSVC(maxIter=rounds, regParam=1e-4, standardization=False).fit(rows)
-        found = [(m.coefficients.toArray(), m.intercept) for m in trained.values()]
+        found = [_machine(vectors, families[name], rounds) for name in (names if len(names) > 2 else names[:1])]
         if len(names) == 2:  # one machine separates two classes both ways
             found.append((-found[0][0], -found[0][1]))
         weights, offsets = np.array([w for w, _ in found]), np.array([b for _, b in found])

@@ -294,6 +294,24 @@ def test_languages_on_held_out_documents(spark, sf_medium):
     assert model.predict("12 34 !") == ("und", 0.0)
 
 
+def test_close_languages_have_a_machine_for_each_pair(spark):
+    rng = random.Random(14)
+    rows = [(lang, " ".join(rng.choice(VOCABULARY[at:at + 12]) for _ in range(30))) for at, lang in ((0, "cs"), (5, "pl"), (10, "sk")) for _ in range(40)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    three, two = language.train_languages(docs), language.train_languages(docs.filter("lang != 'sk'"))
+    assert three.groups["slavic"][1].shape == (3, three.size)
+    assert np.allclose(three.groups["slavic"][1][0], two.groups["slavic"][1][0], atol=0.02)
+    assert sum(three.predict(text)[0] == lang for lang, text in rows) >= 115
+
+
+def test_most_votes_win_and_margins_decide_ties():
+    model = language.LanguageModel(4)
+    x = np.array([1.0, 0, 0, 0])
+    for margins, best in (([1, 1, 9], "cs"), ([-1, 9, 1], "pl"), ([1, -2, 5], "pl"), ([1, -5, 2], "sk")):
+        model.groups["slavic"] = (["cs", "pl", "sk"], np.outer(margins, x), np.zeros(3))
+        assert model.vote("slavic", x)[0] == best
+
+
 def test_pipeline_keeps_every_text_with_a_letter(spark):
     texts = ["river stone", "12 34", None, "lamp", "é"]
     rows = [(i // 2, t, None) for i, t in enumerate(texts)]
