@@ -61,9 +61,11 @@ def _features(rows: DataFrame, size: int) -> DataFrame:
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [letter_features(t.as_py(), size) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(found, pa.list_(pa.float64()))], ["lang", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("lang"), batch.column("place"), pa.array(found, pa.list_(pa.float64()))],
+                                             ["lang", "place", "x"])
 
-    return rows.select("lang", "text").transform(map_arrow, compute, "lang string, x array<double>").filter("x IS NOT NULL")
+    return rows.select("lang", "place", "text").transform(
+        map_arrow, compute, "lang string, place bigint, x array<double>").filter("x IS NOT NULL")
 
 
 class LanguageModel:
@@ -113,20 +115,25 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, sample: int = 1_000, size: int = 2048, rounds: int = 10) -> LanguageModel:
     """Learns from ``text`` and ``lang``; rows without either teach nothing.
 
-    ``sample`` bounds how many texts each language is learned from; which ones
-    is decided by a hash of the text.  Each class of a group gets a machine
-    that separates it from the others of the group.
+    ``sample`` bounds how many different texts each language is learned from;
+    which ones is decided by a hash of the text, and copies count once.
     """
-    known = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    total = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    place = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "text"), 1).alias("place")
+    known = labelled.filter(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text", place)
+    total = {r["lang"]: r["count"] for r in known.select("lang", "place").distinct().groupBy("lang").count().collect()}
     model = LanguageModel(size)
     if not total:
         return model
-    share = F.create_map(*[F.lit(v) for lang, n in total.items() for v in (lang, min(1.0, sample / n))])
-    drawn = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1_000_003)) / 1_000_003.0 < F.element_at(share, F.col("lang"))
-    rows = staged(_features(known.filter(drawn), size), "language-features")
+    enough = sample + 8 * sample ** 0.5  # by chance fewer are drawn than expected, but not fewer than ``sample``
+    drawn = known.filter(_up_to({lang: int(2**63 * enough / n) if enough < n else 2**63 - 1
+                                  for lang, n in total.items()}))
+    rows = staged(_features(drawn.distinct(), size), "language-features")
+    places: dict[str, list[int]] = {}
+    for row in rows.select("lang", "place").collect():
+        places.setdefault(row["lang"], []).append(row["place"])
+    rows = rows.filter(_up_to({lang: sorted(own)[:sample][-1] for lang, own in places.items()})) if places else rows
     families: dict[str, list[str]] = {}
-    for lang in sorted(r["lang"] for r in rows.select("lang").distinct().collect()):
+    for lang in sorted(places):
         families.setdefault(FAMILY_OF.get(lang, lang), []).append(lang)
     if not families:
         return model
@@ -140,6 +147,12 @@ def train_languages(labelled: DataFrame, sample: int = 1_000, size: int = 2048,
     return model
 
 
+def _up_to(limits: dict[str, int]) -> Column:
+    """Whether a row's place is within the limit of its language."""
+    limit = F.create_map(*[F.lit(v).cast(kind) for pair in limits.items() for v, kind in zip(pair, ("string", "bigint"))])
+    return F.col("place") <= F.element_at(limit, F.col("lang"))
+
+
 def _machine(vectors: DataFrame, languages: list[str], rounds: int) -> tuple[np.ndarray, float]:
     """Weights and offset of the machine that separates ``languages`` from the other rows."""
     rows = vectors.select(F.col("lang").isin(languages).cast("double").alias("label"), "features")
@@ -169,7 +182,7 @@ def fill_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("lang")
-            langs = [lang or model.predict(text.as_py())[0] if lang is None else lang
+            langs = [model.predict(text.as_py())[0] if lang is None else lang
                      for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True)]
             yield batch.set_column(at, "lang", pa.array(langs, pa.string()))
 

@@ -312,6 +312,17 @@ def test_most_votes_win_and_margins_decide_ties():
         assert model.vote("slavic", x)[0] == best
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    rng = random.Random(15)
+    rows = [("en", "the same text")] * 3000 + [("en", sentence(rng, 5)) for _ in range(60)] + [("fi", "yksi teksti")] * 500
+    learned = []
+    monkeypatch.setattr(language, "staged", lambda df, name: learned.append(df.persist()) or learned[0])
+    monkeypatch.setattr(language, "_train_families", lambda vectors, *_: learned.append(vectors.groupBy("lang").count().collect()))
+    monkeypatch.setattr(language, "_train_pairs", lambda *_: None)
+    language.train_languages(spark.createDataFrame(rows, "lang string, text string"), sample=50)
+    assert {r["lang"]: r["count"] for r in learned[1]} == {"en": 50, "fi": 1}
+
+
 def test_pipeline_keeps_every_text_with_a_letter(spark):
     texts = ["river stone", "12 34", None, "lamp", "é"]
     rows = [(i // 2, t, None) for i, t in enumerate(texts)]
