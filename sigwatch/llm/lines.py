@@ -15,7 +15,7 @@ from sigwatch.llm.components import connected_components
 from sigwatch.llm.staging import staged
 from sigwatch.session import map_arrow
 
-SHINGLE = 8
+SHINGLE = 5
 BANDS, BAND_ROWS = 8, 3
 SIFT_BITS = 1 << 25
 
@@ -24,12 +24,12 @@ _MIX = np.random.default_rng(6).integers(0, 2**63, BAND_ROWS, np.uint64) * np.ui
 
 
 def shingle_hashes(lines: list[str]) -> list[np.ndarray]:
-    """Per line, a 32-bit hash of every run of 8 characters; a shorter line is one shingle."""
+    """Per line, a 32-bit hash of every run of 5 characters; a shorter line is one shingle."""
     gap = "\0" * (SHINGLE - 1)
     codes = np.frombuffer((gap.join(lines) + gap).encode("utf-32-le", "surrogatepass"), np.uint32)
     h = codes[:-1] * np.uint32(0x01000193) + codes[1:]
     h = h[:-2] * np.uint32(0x9E3779B1) + h[2:]
-    h = h[:-4] * np.uint32(0x85EBCA6B) + h[4:]
+    h = h[:-1] * np.uint32(0x85EBCA6B) + codes[4:]
     for shift, factor in ((15, 0x85EBCA6B), (13, 0xC2B2AE35)):
         h ^= h >> np.uint32(shift)
         h *= np.uint32(factor)
@@ -141,9 +141,16 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, block_rows: int = 2_
             ids = cell.column("line").to_numpy()
             sets = [distinct(h) for h in shingle_hashes(cell.column("words").to_pylist())]
             sizes = np.array([len(s) for s in sets])
+            marks = np.zeros((len(sets), 1024), bool)
+            for row, own in zip(marks, sets, strict=True):
+                row[own % 1024] = True
+            bits = np.packbits(marks, axis=1).view(np.uint64)
 
             def near(i: int, others: np.ndarray) -> np.ndarray:
-                alike = np.minimum(sizes[others], sizes[i]) >= similarity * np.maximum(sizes[others], sizes[i])
+                # each mark that only one line has stands for a shingle that the other lacks
+                own, other = (np.bitwise_count(b).sum(axis=1, dtype=np.int64) for b in (bits[i] & ~bits[others], bits[others] & ~bits[i]))
+                most = np.minimum(sizes[i] - own, sizes[others] - other)
+                alike = most >= similarity * (sizes[i] + sizes[others] - most)
                 for n in np.flatnonzero(alike):
                     both = np.sort(np.concatenate([sets[i], sets[others[n]]]))
                     shared = np.count_nonzero(both[1:] == both[:-1])
@@ -180,7 +187,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with each line kept once in the corpus, and ``lines_dropped`` added.
 
-    Lines are alike when the Jaccard similarity of their 8-character shingles
+    Lines are alike when the Jaccard similarity of their 5-character shingles
     is ``similarity`` or more.  Of each connected group of alike lines, the
     first of the smallest ``doc_id`` stays.  The rest of each text is
     unchanged; a text whose lines all repeat others becomes empty.

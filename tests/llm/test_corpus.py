@@ -161,6 +161,13 @@ def test_alike_lines_are_kept_once(spark):
         assert rows[i].text == "\n".join(parts[:4] if i == 0 else parts[:3])
 
 
+def test_lines_of_60_characters_that_differ_in_one_digit_are_kept_once(spark):
+    footer = "Quarterly harbor report, edition 4 of 9, printed for members"
+    docs = spark.createDataFrame([(i, footer.replace("4", str(i))) for i in range(1, 8)], "doc_id bigint, text string")
+    assert len(footer) == 60
+    assert {r.doc_id: r.lines_dropped for r in lines.drop_repeated_lines(docs).collect()} == {i: int(i > 1) for i in range(1, 8)}
+
+
 PATTERNS = [
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
     ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(x) <= 255 for x in v.split("."))),
