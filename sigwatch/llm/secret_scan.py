@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 from sigwatch.llm.spans import match_spans
 from sigwatch.llm.staging import staged
 
-CANDIDATE = r"(?<![\w+/-])[\w+/-]{16,}+={0,2}"
+#: What stands before a value that a text itself calls a secret, as in ``password=`` or ``"api_key": "``.
+ASSIGNED = (r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?:api|access|private|secret|auth)[_ -]?key)"
+            r"""["' ]{0,2}[:=]{1,2}>?["' ]{0,2}""")
+#: Such a value from four characters on, up to a quote, bracket, separator or the end of a sentence; or any long run of key characters.
+CANDIDATE = (rf"""(?<=[:=>]["' ]{{0,2}})(?<={ASSIGNED})[^\s"'`<>,;&()\[\]{{}}:=][^\s"'`<>,;&()\[\]{{}}]{{2,}}[^\s"'`<>,;&()\[\]{{}}.:!?]"""
+             r"|(?<![\w+/-])[\w+/-]{16,}+={0,2}")
 NEAR = 40
 NUMBERS = ["length", "transitions", "coverage"]
 
 
 def find_candidates(files: DataFrame) -> DataFrame:
-    """``doc_id, path, start, end, value, before, after`` of every long run of key characters.
+    """``doc_id, path, start, end, value, before, after`` of every long run of key
+    characters and every value after a word such as password.
 
     ``before`` and ``after`` are the 40 characters around it.  A null text has
     no candidates; a null path counts as empty.

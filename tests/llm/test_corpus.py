@@ -217,6 +217,15 @@ def test_forest_separates_secrets_from_placeholders(spark):
     assert all(r.is_secret == bool(r.doc_id % 2) and texts[r.doc_id][r.start:r.end] == r.value for r in judged)
 
 
+def test_short_values_after_secret_words_are_candidates(spark):
+    """The credentials are made up."""
+    texts = {"login with PASSWORD=hunter2. Then": ["hunter2"], '{"api_key": "Zx9!kq", "n": 1}': ["Zx9!kq"], "?token=ab12cd&page=2": ["ab12cd"],
+             "Secret: 0123456789abcdef0123==": ["0123456789abcdef0123=="], "the password is long, size=large": []}
+    files = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "doc_id bigint, path string, text string")
+    found = secret_scan.find_candidates(files).collect()
+    assert [[r.value for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_without_both_labels_every_candidate_stays(spark):
     files = spark.createDataFrame([(1, None, "key 0123456789abcdef0123"), (2, "a", None)], "doc_id bigint, path string, text string")
     found = secret_scan.find_candidates(files)
