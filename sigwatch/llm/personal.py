@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.llm.spans import match_spans
+from sigwatch.llm.simhash import near_duplicates
+from sigwatch.llm.spans import SPANS, match_spans
 from sigwatch.llm.staging import staged
 
 #: Patterns by kind, in the order of results.  Possessive repeats and the look-behinds only save
@@ -51,38 +52,52 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*[of_kind(kind, pattern) for kind, pattern in PATTERNS.items()])
 
 
-def _contexts(found: DataFrame) -> DataFrame:
-    """``doc_id, entity, context, term``: the words within 80 characters of each entity."""
-    each = found.select("doc_id", "text", F.explode("base").alias("s"))
+def _words(docs: DataFrame) -> DataFrame:
+    """``doc_id, term``: the different words of each text."""
+    return docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+
+
+def _entities(found: DataFrame) -> DataFrame:
+    """``doc_id, entity``: whom or what the personal data of each document names."""
+    each = found.select("doc_id", F.explode("base").alias("s"))
     value = F.when(F.col("s.kind").isin("card", "phone"), _digits(F.col("s.value"))).otherwise(F.lower("s.value"))
-    before = F.col("text").substr(F.greatest(F.col("s.start") - NEAR, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(NEAR)))
-    around = F.lower(F.concat(before, F.lit(" | "), F.col("text").substr(F.col("s.end") + 1, F.lit(NEAR))))
-    return each.select("doc_id", F.concat_ws(":", "s.kind", value).alias("entity"), around.alias("around")).select(
-        "doc_id", "entity", F.xxhash64("around").alias("context"),
-        F.explode(F.array_distinct(F.regexp_extract_all("around", F.lit(WORD), F.lit(0)))).alias("term"))
+    return each.select("doc_id", F.concat_ws(":", "s.kind", value).alias("entity")).distinct()
 
 
-def revealing_terms(docs: DataFrame, contexts: DataFrame, threshold: float, evidence: int) -> DataFrame:
-    """``entity, term, disclosure`` for terms that reveal an entity.
+def revealing_terms(found: DataFrame, threshold: float, evidence: int) -> DataFrame:
+    """``term, disclosure`` for terms that reveal an entity, from ``doc_id, text, base``.
 
     Disclosure is the pointwise mutual information of term and entity over
     the entity's own information: 1 when the term stands only in documents
     that name the entity, 0 when it says nothing about it.  Probabilities
-    are shares of all documents.  ``evidence`` is how many different contexts
-    must show the pair, so that copies of one text prove nothing.
+    are shares of all documents, and a pair counts wherever in a document its
+    two parts stand.  ``evidence`` is how many documents that are no
+    near-duplicates of each other must show the pair, so that copies of one
+    text prove nothing.
     """
-    n_docs = docs.count()
-    pairs = contexts.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id").alias("both"), F.count_distinct("context").alias("contexts")).filter(
-        F.col("contexts") >= evidence)
-    entities = contexts.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    frequency = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    shared = F.log(F.col("both") * F.lit(float(max(n_docs, 1))) / (F.col("with_entity") * F.col("with_term")))
+    n_docs = found.count()
+    entities = staged(_entities(found), "entities")
+    counted = staged(entities.groupBy("entity").agg(F.count("*").alias("with_entity")).filter(F.col("with_entity") >= evidence), "repeated")
+    if counted.isEmpty():
+        return found.sparkSession.createDataFrame([], "term string, disclosure double")
+    known = entities.join(counted, "entity")
+    hidden = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(" | ").alias("label")))
+    holders = staged(found.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(
+        "doc_id", _masked(F.col("text"), hidden).alias("text")), "holders")
+    groups = near_duplicates(holders).groupBy("doc_id").agg(F.min("component_id").alias("group"))
+    known = staged(known.join(groups, "doc_id"), "known")
+    proven = known.groupBy("entity").agg(F.count_distinct("group").alias("groups")).filter(F.col("groups") >= evidence)
+    known = known.join(proven.select("entity"), "entity", "left_semi")
     own = F.log(F.lit(float(n_docs + 1)) / F.col("with_entity"))
-    return (pairs.join(entities, "entity").join(frequency, "term")
-            .select("entity", "term", F.least(shared / own, F.lit(1.0)).alias("disclosure"))
-            .filter(F.col("disclosure") >= threshold))
+    frequency = _words(found).groupBy("term").agg(F.count("*").alias("with_term")).filter(F.col("with_term") >= evidence)
+    # a term in more documents than this cannot reach the threshold, even if it stands in all that name the entity
+    rare = F.col("with_term") <= F.lit(float(n_docs)) * F.exp(-threshold * own) * 1.000001
+    pairs = (_words(holders).distinct().join(frequency, "term").join(known, "doc_id").filter(rare)
+             .groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both"), F.count_distinct("group").alias("groups"))
+             .filter(F.col("groups") >= evidence))
+    shared = F.log(F.col("both") * F.lit(float(n_docs)) / (F.col("with_entity") * F.col("with_term")))
+    return (pairs.select("term", F.least(shared / own, F.lit(1.0)).alias("disclosure")).filter(F.col("disclosure") >= threshold)
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")))
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -108,27 +123,24 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     value``; and ``sanitised``, the text with data replaced by its kind and
     terms by ``[TERM]``, or by nothing where their disclosure is ``remove_at``
     or more.  ``sanitised`` is null where nothing was found and the text can
-    stay.  A term is hidden throughout a document in which it stands near an
-    entity that it reveals to ``generalise_at`` or more.
+    stay.  A term that reveals an entity to ``generalise_at`` or more is hidden
+    in every document, also in those without personal data of their own.
 
     A null text is read as empty and has no personal data.  Repeated rows
     come back repeated.  An empty table gives an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    spotted = rows.withColumn("base", personal_spans(F.col("text")))
-    found = staged(spotted.withColumn("text", F.when(F.size("base") > 0, F.col("text"))), "personal-data")
-    contexts = staged(_contexts(found.filter("text IS NOT NULL")), "contexts")
-    revealing = revealing_terms(rows, contexts, generalise_at, evidence)
-    own = (contexts.select("doc_id", "entity", "term").distinct().join(revealing, ["entity", "term"])
-           .groupBy("doc_id", "term").agg(F.max("disclosure").alias("disclosure"))
-           .groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("term", "disclosure"))).alias("revealing")))
+    found = staged(rows.withColumn("base", personal_spans(F.col("text"))), "personal-data")
+    revealing = staged(revealing_terms(found, generalise_at, evidence), "revealing-terms")
+    own = (_words(found).join(revealing, "term").groupBy("doc_id")
+           .agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("revealing")))
     told = found.join(own, "doc_id", "left")
     in_text = match_spans(F.col("text"), WORD, lambda v: F.map_contains_key("revealing", F.lower(v)))
     apart = F.filter(in_text, lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    told = told.withColumn("terms", F.when(F.col("revealing").isNotNull(), apart).otherwise(F.filter(in_text, lambda _: F.lit(False))))
+    told = told.withColumn("terms", F.when(F.col("revealing").isNotNull(), apart).otherwise(F.expr(f"cast(array() as {SPANS})")))
     label = F.concat(F.transform("base", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")).alias("label"))),
         F.transform("terms", lambda t: F.struct(
             t["start"].alias("start"), t["end"].alias("end"),
             F.when(F.element_at("revealing", F.lower(t["value"])) >= remove_at, "").otherwise("[TERM]").alias("label"))))
-    return told.select("doc_id", "base", "terms", F.when(F.col("text").isNotNull(), _masked(F.col("text"), label)).alias("sanitised"))
+    return told.select("doc_id", "base", "terms", F.when((F.size("base") > 0) | (F.size("terms") > 0), _masked(F.col("text"), label)).alias("sanitised"))

@@ -205,6 +205,16 @@ def test_words_that_reveal_an_address_are_hidden(spark):
     assert all(rows[i].sanitised is None for i in range(5, 65))
 
 
+def test_words_far_from_an_address_are_hidden_in_every_document(spark):
+    rng = random.Random(2)
+    texts = [f"Zebulon writes {sentence(rng, 40)} zeb@example.org" for _ in range(5)] + ["then Zebulon came"]
+    texts += [sentence(rng, 30) for _ in range(60)]
+    rows = {r.doc_id: r for r in personal.sanitise(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert all("Zebulon" in [t.value for t in rows[i].terms] for i in range(6))
+    assert rows[5].sanitised == "then [TERM] came"
+
+
 def test_forest_separates_secrets_from_placeholders(spark):
     rng = random.Random(3)
     hexes = "0123456789abcdef"
