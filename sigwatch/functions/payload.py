@@ -44,29 +44,51 @@ def trim_json_ws(text: Column) -> Column:
     return F.trim(text, F.lit(" \t\n\r"))
 
 
-def _raw_value_patterns() -> tuple[str, str]:
-    """Patterns of one JSON string, and of any JSON value with up to five levels of nesting."""
-    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-    inner = rf'[^"{{}}\[\]]++|{string}'
-    for _ in range(4):
-        inner = rf'[^"{{}}\[\]]++|{string}|[{{\[](?:{inner})*+[}}\]]'
-    return string, rf'(?:[^"{{}}\[\],\s]++|{string}|[{{\[](?:{inner})*+[}}\]])'
+_STRING = r'(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|' + r"'[^'\\]*+(?:\\.[^'\\]*+)*+')"
 
 
-_STRING, _VALUE = _raw_value_patterns()
-# Spark rewrites fractions, exponents, negative zeros and nested values only
-_REWRITTEN = r"[0-9][.eE]|-0|:\s*[{\[]"
+def _nested_pattern(levels: int = 5) -> str:
+    """Pattern of one JSON object or array, with up to ``levels`` levels of nesting."""
+    inner = rf"""[^"'{{}}\[\]]++|{_STRING}"""
+    nested = rf"[{{\[](?:{inner})*+[}}\]]"
+    for _ in range(levels - 1):
+        nested = rf"[{{\[](?:{inner}|{nested})*+[}}\]]"
+    return nested
 
 
-def as_written(text: Column, key: str, value: Column) -> Column:
+_BARE = rf"""(?:[^"'{{}}\[\],\s]++|{_nested_pattern()})"""
+
+
+def _key_pattern(key: str) -> str:
+    """Pattern of a quoted key, each letter plain or as its Unicode escape."""
+    letters = "".join(rf"(?:{c}|\\u(?i:{ord(c):04x}))" for c in key)
+    return rf"""["']{letters}["']"""
+
+
+def written_token(text: Column, key: str) -> Column:
+    """The unquoted value of a top-level ``key`` exactly as it stands in a parseable object, else empty text.
+
+    All members are read in one pass without backtracking, so time is linear
+    and the stack constant however many keys there are; of repeated keys the
+    last counts, as in Spark's own parse.
+    """
+    member = rf"(?:{_key_pattern(key)}\s*+:\s*+({_BARE}?+)|{_STRING}\s*+:\s*+{_BARE}?+){_STRING}?+"
+    return F.regexp_extract(text, rf"^\s*+\{{(?:\s*+{member}\s*+,?+)*+", 1)
+
+
+# How Spark's parse shows the values it rewrites: 7.10 as 7.1, 1e3 as 1000.0, -0 as 0, objects without spaces
+_REWRITTEN = r'^(?:0\z|"?-?(?:[0-9]+[.]|Infinity)|[{\[])'
+
+
+def as_written(text: Column, key: str, value: Column, rewritten: Column | None = None) -> Column:
     """``value`` of a top-level ``key``, with numbers, objects and arrays as they stand in ``text``.
 
-    Spark's JSON functions turn 7.10 into 7.1 and drop spaces in objects.
-    Values nested more than five levels deep keep Spark's form.
+    The text is searched only for values that the parse may have rewritten
+    (by default judged by their form).  Values nested more than five levels
+    deep keep Spark's form.
     """
-    member = rf'\s*+{_STRING}\s*+:\s*+{_VALUE}\s*+,'
-    token = F.regexp_extract(text, rf'^\s*+\{{(?:{member})*\s*+"{key}"\s*+:\s*+({_VALUE})', 1)
-    return F.when(value.isNotNull() & text.rlike(_REWRITTEN) & token.rlike(r"^[-0-9{\[]"), token).otherwise(value)
+    suspect = value.rlike(_REWRITTEN) if rewritten is None else rewritten
+    return F.when(suspect, F.coalesce(F.nullif(written_token(text, key), F.lit("")), value)).otherwise(value)
 
 
 def lenient_struct(text: Column, fields: list[Field]) -> Column:
@@ -195,7 +217,10 @@ def strict_columns(fields: list[Field]) -> list[Column]:
         if f.is_time:
             col = F.col(time_column(f))
         else:
-            col = as_written(F.col(TEXT), f.wire, F.try_variant_get(parsed.getField(f.wire), "$", "string"))
+            value = F.try_variant_get(parsed.getField(f.wire), "$", "string")
+            kind = F.col(kind_column(f))
+            number = kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE") | ((kind == "BIGINT") & (value == "0"))
+            col = as_written(F.col(TEXT), f.wire, value, rewritten=number)
         out.append(col.alias(f.column))
     return out
 
