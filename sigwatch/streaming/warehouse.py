@@ -77,14 +77,14 @@ def to_stored(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int, buckets: int,
+def load_batch(spark: SparkSession, out: WarehouseLoad, first_free_id: int,
                batch: DataFrame, batch_id: int, cursor: LedgerCursor | None = None) -> None:
     cursor = cursor or LedgerCursor(out.ledger)
     checked = checked_rows(batch).persist()
     try:
         base = max(first_free_id - 1, cursor.max_before(spark, batch_id, "last_id", default=0))
         accepted = checked.where(F.col("reason").isNull()).drop("reason")
-        rows = identity.assign_ids(accepted, F.lit(base), ["partition", "offset"], buckets)
+        rows = identity.number_in_place(accepted, base)
         # loaded and rejected rows are counted while they are written
         ok, bad = Observation(f"loaded_{batch_id}"), Observation(f"rejected_{batch_id}")
         stored = to_stored(rows).observe(ok, F.count(F.lit(1)).alias("n"))
@@ -106,10 +106,9 @@ def start_warehouse_load(spark: SparkSession, source: TopicSource, out: Warehous
                          trigger: Trigger = WAREHOUSE_TRIGGER) -> StreamingQuery:
     """Starts the load; ids continue after the largest id of ``existing_ids``."""
     first_free = int(existing_ids.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]) + 1
-    buckets = identity.ID_BUCKETS
     cursor = LedgerCursor(out.ledger)
     writer = (source.read_stream(spark).writeStream
-              .foreachBatch(lambda df, bid: load_batch(spark, out, first_free, buckets, df, bid, cursor))
+              .foreachBatch(lambda df, bid: load_batch(spark, out, first_free, df, bid, cursor))
               .option("checkpointLocation", out.checkpoint))
     return trigger.apply(writer).start()
 

@@ -465,3 +465,14 @@ def test_pending_review_age_adds_up_to_the_backlog(spark, sf_medium):
     by_kind = {r["kind_event"]: r["n"] for r in ages.groupBy("kind_event").agg(F.sum("signals").alias("n")).collect()}
     assert per_kind == by_kind
     assert set(r["age_band"] for r in ages.collect()) <= {"under_1h", "1h_to_1d", "1d_to_7d", "over_7d", "unknown"}
+
+
+def test_ids_in_place_are_dense_without_a_shuffle(spark):
+    """Repeated rows, empty partitions and partitions that a filter empties."""
+    rows = spark.range(0, 1000, 1, 13).selectExpr("id % 7 AS v", "id").where("id < 300 OR id > 620").drop("id").persist()
+    numbered = identity.number_in_place(rows, 40)
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+    got = numbered.collect()
+    assert sorted(r["id"] for r in got) == list(range(41, 41 + rows.count()))
+    assert Counter(r["v"] for r in got) == Counter(r["v"] for r in rows.collect())
+    assert identity.number_in_place(rows.where("v > 9"), 40).count() == 0
