@@ -107,6 +107,13 @@ def lenient_columns(text: Column, parsed: Column, fields: list[Field]) -> list[C
     return out
 
 
+def holds_nested_value(text: Column, fields: list[Field]) -> Column:
+    """True if any of the payload's known keys, read leniently, holds an object or array."""
+    parsed = F.from_json(text, T.StructType([T.StructField(f.wire, T.VariantType()) for f in fields]))
+    kinds = F.array(*[F.schema_of_variant(parsed.getField(f.wire)) for f in fields])
+    return F.exists(kinds, lambda kind: F.coalesce(_is_nested(kind), F.lit(False)))
+
+
 def strict_struct(text: Column, fields: list[Field]) -> Column:
     """Variant-typed struct of the known keys plus the corrupt-record text."""
     schema = T.StructType(

@@ -54,6 +54,23 @@ def strict_verdict(messages: DataFrame, topic: str, keep: list[str] | None = Non
     return parsed.select(F.inline(F.array(verdict)))
 
 
+def read_both_ways(messages: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
+    """Both decoders' readings of each message from one pass over its text.
+
+    ``reason`` is the strict decoder's (null when it accepts), ``strict`` holds
+    the fields it decodes and ``lenient`` those of the lenient decoder, both as
+    structs of the same columns; ``text`` is the message itself.
+    """
+    keep = MESSAGE_ID if keep is None else keep
+    fields = fields_for(topic)
+    text = F.col(payload.TEXT)
+    parsed = payload.parse_strict(messages, fields, keep).withColumn("_lenient", payload.lenient_struct(text, fields))
+    return behind_barrier(parsed, [
+        *[F.col(c) for c in keep], text.alias("text"), payload.strict_reason(fields).alias("reason"),
+        F.struct(*payload.strict_columns(fields)).alias("strict"),
+        F.struct(*payload.lenient_columns(text, F.col("_lenient"), fields)).alias("lenient")])
+
+
 def accepted_rows(judged: DataFrame, topic: str, keep: list[str] | None = None) -> DataFrame:
     keep = MESSAGE_ID if keep is None else keep
     columns = [f.column for f in fields_for(topic)]

@@ -8,34 +8,25 @@ per copy.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sigwatch.functions import payload, times
-from sigwatch.operators import approval, contracts, identity, ordered
+from sigwatch.operators import approval, contracts, ordered
 from sigwatch.operators.encode import encode_stored_rows
 from sigwatch.schemas import (
     ANALYTICAL_COLUMNS,
-    ANALYTICAL_FIELDS,
     ANALYTICAL_TOPIC,
     AUTO_APPROVER,
     KNOWN_KINDS,
     STORED_COLUMNS,
     fields_for,
 )
-from sigwatch.session import work_dir
 from sigwatch.sources.tables import read_messages, read_table
 
 WAREHOUSE_TABLE = "warehouse_events"
 AUDITED_TABLE = "audited_events"
 
-# Load time of bounded repair runs: 2024-07-01 03:00:00 Moscow time.
-DEFAULT_LOAD_TIME = "2024-07-01 03:00:00"
-
 
 def _warehouse(spark, folder):
     return read_table(spark, folder, WAREHOUSE_TABLE)
@@ -71,60 +62,6 @@ def reconcile_warehouse_audited(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where(F.col("warehouse_rows") != F.col("audited_rows"))
 
 
-COPY_CHUNK = 10_000
-
-
-def copies_of(rows: DataFrame, count: str, out: str, chunk: int = COPY_CHUNK) -> DataFrame:
-    """``count`` copies of each row, numbered 1..count in ``out``.
-
-    Copies are made in chunks of at most ``chunk``: first one row per chunk,
-    spread over the cluster, then the copies of each chunk, so a signal
-    missing millions of times never becomes one huge array in one task.
-    """
-    chunks = rows.withColumn("_chunk", F.explode(F.sequence(
-        F.lit(0).cast("bigint"), F.floor((F.col(count) - 1) / chunk).cast("bigint"))))
-    chunks = chunks.repartition("_chunk", *[c for c in rows.columns if c != count])
-    first = F.col("_chunk") * chunk + 1
-    last = F.least(F.col(count), first + chunk - 1)
-    return chunks.withColumn(out, F.explode(F.sequence(first, last))).drop("_chunk")
-
-
-def repair_rows(warehouse: DataFrame, audited: DataFrame, load_time: Column, buckets: int) -> DataFrame:
-    """Audited rows to insert so both tables hold each valid signal equally often."""
-    counts = signal_counts(warehouse, audited)
-    fits = F.lit(True)
-    for f in ANALYTICAL_FIELDS:
-        fits = fits & F.col(f.column).isNotNull()
-        if f.max_chars:
-            fits = fits & (F.char_length(f.column) <= f.max_chars)
-    short = counts.where((F.col("warehouse_rows") > F.col("audited_rows")) & fits).withColumn(
-        "_missing", F.col("warehouse_rows") - F.col("audited_rows"))
-    copies = copies_of(short, "_missing", "_copy").select(*ANALYTICAL_COLUMNS, "_copy")
-    base = identity.max_id(audited)
-    with_ids = identity.assign_ids(copies, base, ANALYTICAL_COLUMNS + ["_copy"], buckets)
-    return with_ids.select("id", *ANALYTICAL_COLUMNS, load_time.cast("timestamp_ntz").alias("load_datetime"))
-
-
-def repair_audited_from_warehouse(spark: SparkSession, folder: str, load_time: Column | None = None) -> DataFrame:
-    """Rows that bring the audited table level with the warehouse, appended to the audited table.
-
-    The tables of ``folder`` are never changed: the rows go to ``audited_repairs``
-    in the work folder, one folder per input, which counts as part of the
-    audited table.  A second repair therefore finds nothing to add; the
-    result is all rows that repairs have added.
-    """
-    clock = load_time if load_time is not None else F.lit(DEFAULT_LOAD_TIME).cast("timestamp_ntz")
-    name = hashlib.sha256(os.path.join(folder, "").encode()).hexdigest()[:16]
-    path = os.path.join(work_dir(spark), "audited_repairs", name)
-    audited = _audited(spark, folder)
-    schema = T.StructType([audited.schema[c] for c in ("id", *ANALYTICAL_COLUMNS, "load_datetime")])
-    spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    repaired = spark.read.schema(schema).parquet(path)
-    repair_rows(_warehouse(spark, folder), audited.unionByName(repaired), clock, identity.ID_BUCKETS).write.mode(
-        "append").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
 def duplicate_groups(warehouse: DataFrame) -> DataFrame:
     return (warehouse.groupBy(*ANALYTICAL_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("id")).alias("ids"))

@@ -68,9 +68,10 @@ def checked_rows(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", contracts.warehouse_reason())
 
 
-def to_stored(rows: DataFrame) -> DataFrame:
+def to_stored(rows: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Decoded signals as the SQL tables hold them: both times in business wall-clock time."""
     return rows.select(
-        "id", "type_event", "kind_event", "id_client",
+        *keep, "type_event", "kind_event", "id_client",
         times.instant_to_business(F.col("date_create")).alias("date_create"),
         "approved_by",
         times.instant_to_business(F.col("approved_datetime")).alias("approved_datetime"),

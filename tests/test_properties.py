@@ -160,12 +160,6 @@ def test_rejected_messages_are_stored_or_stop_the_job(spark, sf_small):
         messages.decode_monitoring_strict(spark, sf_small, fail_on_bad=True).collect()
 
 
-def test_repair_appends_once(spark, sf_small):
-    first = stores.repair_audited_from_warehouse(spark, sf_small).count()
-    assert first > 0
-    assert stores.repair_audited_from_warehouse(spark, sf_small).count() == first
-
-
 def test_receipt_time_inside_a_daylight_saving_gap(spark):
     """02:30 Moscow time does not exist on that day in the session's zone, New York."""
     row = spark.sql("SELECT 'A' type_event, 'B' kind_event, '1' id_client, timestamp_millis(1710027000007) date_create")
@@ -333,13 +327,6 @@ def test_ledger_and_decoders_stay_on_the_jvm(spark, sf_medium):
         assert "EvalPython" not in plan and "Exchange" not in plan
 
 
-def test_copies_are_made_in_chunks(spark):
-    rows = spark.createDataFrame([("a", 25), ("b", 1), ("c", 10)], "k string, n bigint")
-    out = stores.copies_of(rows, "n", "copy", chunk=10)
-    got = Counter((r["k"], r["copy"]) for r in out.collect())
-    assert got == Counter([("a", i) for i in range(1, 26)] + [("b", 1)] + [("c", i) for i in range(1, 11)])
-
-
 _KNOWN = {
     "monitoringserv": ["typeEvent", "kindEvent", "idClient", "dateCreate"],
     "analyticalserv": ["typeEvent", "kindEvent", "idClient", "dateCreate", "approvedBy", "approvedDateTime"],
