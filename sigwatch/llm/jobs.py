@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwatch.llm import embeddings, language, licenses, lines, mixing, packing, personal, quality, simhash
+from sigwatch.llm import embeddings, filter_audit, language, licenses, lines, mixing, packing, personal, quality, simhash
 from sigwatch.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -82,3 +82,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix with source weights 3, 1, 2 takes, in mix order."""
     mixed = mixing.mix(_documents(spark, folder), weights=[3, 1, 2])
     return mixed.orderBy("finish", "doc_id")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove at each step of every order, by language."""
+    return filter_audit.audit_filters(_documents(spark, folder), read_table(spark, folder, "labels"))
