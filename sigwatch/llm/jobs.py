@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sigwatch.llm import embeddings, filter_audit, language, licenses, lines, mixing, packing, personal, quality, simhash
+from sigwatch.llm import embeddings, filter_audit, language, licenses, lines, mixing, packing, personal, quality, simhash, top_matches
 from sigwatch.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +87,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove at each step of every order, by language."""
     return filter_audit.audit_filters(_documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def best_matching_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others, by inner product."""
+    return top_matches.best_matches(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
