@@ -40,11 +40,13 @@ def repeated_texts(docs: DataFrame) -> DataFrame:
     """
     texts = docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     hashed = texts.select("doc_id", F.md5("text").alias("hash"), "text")
-    firsts = staged(hashed.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                    .filter("last_id > first_id").select("hash", "first_id"), "repeated-hashes")
-    holders = staged(hashed.join(firsts, "hash").filter("doc_id = first_id").select("hash", "first_id", "text"), "text-holders")
-    same = (hashed["hash"] == holders["hash"]) & (hashed["text"] == holders["text"]) & (holders["first_id"] < hashed["doc_id"])
-    return hashed.join(holders, same, "left_semi").select("doc_id")
+    firsts = (hashed.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .filter("last_id > first_id").select("hash", "first_id"))
+    # both right sides grow with the corpus, so neither join may broadcast them
+    alike = staged(hashed.join(firsts.hint("merge"), "hash"), "texts-alike")
+    holders = alike.filter("doc_id = first_id").select(F.col("hash").alias("key"), F.col("text").alias("held"))
+    same = (F.col("hash") == F.col("key")) & (F.col("text") == F.col("held"))
+    return alike.filter("doc_id > first_id").join(holders.hint("merge"), same, "left_semi").select("doc_id")
 
 
 def failure_combinations(docs: DataFrame, labels: DataFrame) -> DataFrame:
