@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sigwatch.llm.cells import cells, gathered, in_cells, spanning_links
 from sigwatch.llm.components import connected_components
@@ -18,6 +21,7 @@ from sigwatch.session import map_arrow
 SHINGLE = 5
 BANDS, BAND_ROWS = 8, 3
 SIFT_BITS = 1 << 25
+NEAR_VALUES, LARGE_GROUP = 15, 256
 
 _MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
 _MIX = np.random.default_rng(6).integers(0, 2**63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -47,12 +51,13 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One 64-bit key per line and band of its MinHash signature.
+def signatures(lines: list[str]) -> np.ndarray:
+    """Per line, the keys of its 8 bands and a short sketch of its MinHash signature: 11 numbers of 64 bits.
 
     Each of the 24 values is the least shingle hash after flipping a fixed
     set of bits.  Lines at a Jaccard similarity of 0.8 share one of the 8
-    bands with a probability above 0.99, and closer lines more surely.
+    bands with a probability above 0.99, and closer lines more surely.  The
+    sketch holds one byte of each value.
     """
     found = shingle_hashes(lines)
     starts = np.cumsum([0, *map(len, found[:-1])])
@@ -60,7 +65,8 @@ def band_keys(lines: list[str]) -> np.ndarray:
     least = np.stack([np.minimum.reduceat(joined ^ mask, starts) for mask in _MASKS], axis=1)
     mixed = (least.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _MIX).sum(axis=2, dtype=np.uint64)
     mixed ^= mixed >> np.uint64(29)
-    return (mixed * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    keys = (mixed * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    return np.concatenate([keys, np.ascontiguousarray(least.astype(np.uint8)).view(np.int64)], axis=1)
 
 
 def line_id(line: str) -> int:
@@ -74,33 +80,79 @@ def _distinct_lines(batch: pa.RecordBatch) -> dict[str, None]:
                          for line in text.as_py().split("\n") if line.strip(" \t\r\v\f"))
 
 
+def _promising(keys: np.ndarray, lines: np.ndarray, sketches: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by key, share their key with another line whose sketch is near enough.
+
+    Two lines at a similarity of 0.8 that share a band agree in fewer than 15
+    of the 24 values once in several hundred cases.  Members of large groups
+    all pass, since comparing them pair by pair would cost the square of the
+    group; the exact check decides on them.
+    """
+    near = np.zeros(len(keys), bool)
+    left = np.flatnonzero(keys[1:] == keys[:-1])
+    step = 1
+    while len(left):
+        right = left + step
+        if step > LARGE_GROUP:
+            near |= np.isin(keys, keys[left])
+            break
+        alike = (sketches[left] == sketches[right]).sum(axis=1) >= NEAR_VALUES
+        alike &= lines[left] != lines[right]
+        near[left[alike]] = near[right[alike]] = True
+        step += 1
+        left = left[left + step < len(keys)]
+        left = left[keys[left] == keys[left + step]]
+    return near
+
+
 def _candidates(docs: DataFrame) -> DataFrame:
-    """``key, line``: groups of different lines that share a band.
+    """``key, line``: groups of different lines that share a band and may be alike.
 
     Most bands hold one line and end here.  Bands with the same lines give
     the same group, since its key is made from its lines.
     """
+    names = [f"k{i}" for i in range(BANDS)] + [f"s{i}" for i in range(BANDS * BAND_ROWS // 8)]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = list(_distinct_lines(batch))
             for start in range(0, len(lines), 256):
                 part = lines[start:start + 256]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(band_keys(part).ravel()),
-                     pa.array(np.repeat(np.array([line_id(line) for line in part], np.int64), BANDS))], ["key", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array([line_id(line) for line in part], pa.int64()),
+                                                  *map(pa.array, signatures(part).T)], ["line", *names])
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for band in cells(batches, "line"):
-            lines = distinct(band.column("line").to_numpy())
-            key = xxhash.xxh64_intdigest(lines.tobytes()) >> 1
-            yield np.full(len(lines), key), lines
+        held = None
+        for batch in chain(batches, [None]):
+            rows = held if batch is None else np.stack([c.to_numpy() for c in batch.columns])
+            if batch is not None and held is not None:
+                rows = np.concatenate([held, rows], axis=1)
+            if rows is None:
+                return
+            # the last key may go on in the next batch
+            ready = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
+            held, rows = rows[:, ready:], rows[:, :ready]
+            keys, lines = rows[:2]
+            near = _promising(keys, lines, np.ascontiguousarray(rows[2:].T).view(np.uint8))
+            keys, lines = keys[near], lines[near]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+            if len(starts):
+                sizes = np.diff(starts, append=len(keys))
+                # a group's number depends on its lines alone: sum and exclusive or of their mixed hashes
+                mixed = lines.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                mixed ^= mixed >> np.uint64(32)
+                mixed *= np.uint64(0xD6E8FEB86659FD93)
+                number = np.add.reduceat(mixed, starts) ^ (np.bitwise_xor.reduceat(mixed, starts) >> np.uint64(7))
+                yield np.repeat(number.view(np.int64), sizes), lines
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return gathered(groups(batches), ["key", "line"])
 
-    banded = docs.select("text").transform(map_arrow, sign, "key bigint, line bigint").withColumn("cell", F.lit(0).cast("bigint"))
-    return banded.repartition("key").sortWithinPartitions("key", "cell", "line").transform(map_arrow, group, "key bigint, line bigint").distinct()
+    signed = docs.select("text").transform(map_arrow, sign, "line bigint, " + ", ".join(f"{c} bigint" for c in names))
+    # a line that stands in many documents counts once from here on
+    once = signed.groupBy("line").agg(*[F.max(c).alias(c) for c in names])
+    banded = once.select(F.explode(F.array(*names[:BANDS])).alias("key"), "line", *names[BANDS:])
+    return banded.repartition("key").sortWithinPartitions("key", "line").transform(map_arrow, group, "key bigint, line bigint").distinct()
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -170,7 +222,7 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, block_rows: int = 2_
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id, repeated``: the positions, from 0, of lines that repeat another kept line."""
+    """``doc_id, at, lines``: positions, from 0, of lines that repeat another kept line, and their hashes."""
     split = F.posexplode(F.split("text", "\n"))
     places = (docs.filter("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), split.alias("at", "words"))
               .filter(F.col("words").rlike(r"\S")).select("doc_id", "at", F.xxhash64("words").alias("line")))
@@ -180,8 +232,23 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     grouped = staged(firsts.join(merged, "line", "left").withColumn("component", F.coalesce("component", "line")), "lines")
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("n").alias("copies")).filter("copies > 1")
     copied = grouped.join(kept, "component").select("line", "kept")
-    return (places.join(copied, "line").filter(F.struct("doc_id", "at") != F.col("kept"))
-            .groupBy("doc_id").agg(F.collect_set("at").alias("repeated")))
+    found = (places.join(copied, "line").filter(F.struct("doc_id", "at") != F.col("kept"))
+             .groupBy("doc_id").agg(F.collect_set(F.struct("at", "line")).alias("places")))
+    return found.select("doc_id", F.col("places.at").alias("at"), F.col("places.line").alias("lines"))
+
+
+@F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("dropped", T.IntegerType())]))
+def without_lines(text: pd.Series, at: pd.Series, lines: pd.Series) -> pd.DataFrame:
+    """Each text without the lines that stand at the given places and have the given hashes."""
+
+    def keep(text: str | None, at: np.ndarray | None, lines: np.ndarray | None) -> tuple[str | None, int]:
+        if text is None or at is None:
+            return text, 0
+        split = text.split("\n")
+        gone = {i for i, line in zip(at, lines, strict=True) if i < len(split) and line_id(split[i]) == line}
+        return "\n".join(line for i, line in enumerate(split) if i not in gone), len(gone)
+
+    return pd.DataFrame([keep(*row) for row in zip(text, at, lines, strict=True)], columns=["text", "dropped"])
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -193,12 +260,13 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     unchanged; a text whose lines all repeat others becomes empty.
 
     Blank lines always stay.  A null text stays null, and a row without a
-    ``doc_id`` as it is.  Rows that repeat a ``doc_id`` count as one document.
-    An empty table gives an empty result.
+    ``doc_id`` as it is.  Of rows that repeat a ``doc_id``, each keeps the lines
+    that only it has.  An empty table gives an empty result.
     """
-    found = repeated_lines(docs, similarity).select(F.col("doc_id").alias("__doc"), F.col("repeated").alias("__repeated"))
-    text = F.array_join(F.filter(F.split("text", "\n"), lambda _, at: ~F.array_contains("__repeated", at)), "\n")
+    found = repeated_lines(docs, similarity).select(F.col("doc_id").alias("__doc"), F.col("at").alias("__at"), F.col("lines").alias("__lines"))
     joined = docs.join(found, docs["doc_id"].cast("bigint") == found["__doc"], "left")
-    return joined.select(*[F.when(F.col("__repeated").isNull(), docs["text"]).otherwise(text).alias("text") if c == "text"
-                           else docs[c] for c in docs.columns],
-                         F.coalesce(F.size("__repeated"), F.lit(0)).alias("lines_dropped"))
+    # texts that keep all their lines do not pass through Python
+    changed = joined.withColumn("__new", without_lines(F.when(F.col("__at").isNotNull(), docs["text"]), "__at", "__lines"))
+    return changed.select(*[F.when(F.col("__at").isNull(), docs["text"]).otherwise(F.col("__new.text")).alias("text") if c == "text"
+                            else docs[c] for c in docs.columns],
+                          F.coalesce("__new.dropped", F.lit(0)).alias("lines_dropped"))
