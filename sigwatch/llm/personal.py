@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sigwatch.llm.simhash import near_duplicates
+from sigwatch.llm.components import connected_components
 from sigwatch.llm.spans import SPANS, match_spans
 from sigwatch.llm.staging import staged
 
@@ -25,7 +25,8 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"\p{L}[\p{L}\p{N}]{2,}+"
-NEAR = 80
+#: Near-copies share one of these bands of least shingle hashes: with five-word shingles and a similarity of 0.8 in 98 of 100 cases
+SHINGLE_WORDS, COPY_BANDS, COPY_BAND_ROWS = 5, 6, 3
 
 
 def _digits(value: Column) -> Column:
@@ -57,6 +58,24 @@ def _words(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
 
 
+def _groups_of_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id, group``: texts that are near-copies of each other, by MinHash bands of their word shingles."""
+    words = texts.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), F.lit(0)).alias("words"))
+    last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
+    shingled = words.select("doc_id", F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
+        F.slice("words", i + 1, SHINGLE_WORDS))).alias("shingles"))
+
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda h: F.xxhash64(h, F.lit(seed))))
+
+    bands = [F.xxhash64(F.lit(band), *[least(band * COPY_BAND_ROWS + row) for row in range(COPY_BAND_ROWS)]) for band in range(COPY_BANDS)]
+    banded = staged(shingled.select("doc_id", F.explode(F.array(*bands)).alias("band")), "copy-bands")
+    firsts = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("last > first")
+    merged = connected_components(banded.join(firsts, "band").select("doc_id", "first").distinct())
+    return texts.select("doc_id").distinct().join(merged, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("group"))
+
+
 def _entities(found: DataFrame) -> DataFrame:
     """``doc_id, entity``: whom or what the personal data of each document names."""
     each = found.select("doc_id", F.explode("base").alias("s"))
@@ -84,15 +103,17 @@ def revealing_terms(found: DataFrame, threshold: float, evidence: int) -> DataFr
     hidden = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(" | ").alias("label")))
     holders = staged(found.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(
         "doc_id", _masked(F.col("text"), hidden).alias("text")), "holders")
-    groups = near_duplicates(holders).groupBy("doc_id").agg(F.min("component_id").alias("group"))
-    known = staged(known.join(groups, "doc_id"), "known")
+    known = staged(known.join(_groups_of_copies(holders), "doc_id"), "known")
     proven = known.groupBy("entity").agg(F.count_distinct("group").alias("groups")).filter(F.col("groups") >= evidence)
     known = known.join(proven.select("entity"), "entity", "left_semi")
     own = F.log(F.lit(float(n_docs + 1)) / F.col("with_entity"))
     frequency = _words(found).groupBy("term").agg(F.count("*").alias("with_term")).filter(F.col("with_term") >= evidence)
     # a term in more documents than this cannot reach the threshold, even if it stands in all that name the entity
     rare = F.col("with_term") <= F.lit(float(n_docs)) * F.exp(-threshold * own) * 1.000001
-    pairs = (_words(holders).distinct().join(frequency, "term").join(known, "doc_id").filter(rare)
+    # such terms of a document's commonest entity are too common for all its others, and go before they meet them
+    commonest = known.groupBy("doc_id").agg(F.max("with_entity").alias("with_entity"))
+    telling = _words(holders).distinct().join(frequency, "term").join(commonest, "doc_id").filter(rare).drop("with_entity")
+    pairs = (telling.join(known, "doc_id").filter(rare)
              .groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both"), F.count_distinct("group").alias("groups"))
              .filter(F.col("groups") >= evidence))
     shared = F.log(F.col("both") * F.lit(float(n_docs)) / (F.col("with_entity") * F.col("with_term")))
@@ -133,8 +154,8 @@ def sanitise(docs: DataFrame, generalise_at: float = 0.8, remove_at: float = 0.9
     found = staged(rows.withColumn("base", personal_spans(F.col("text"))), "personal-data")
     revealing = staged(revealing_terms(found, generalise_at, evidence), "revealing-terms")
     own = (_words(found).join(revealing, "term").groupBy("doc_id")
-           .agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("revealing")))
-    told = found.join(own, "doc_id", "left")
+           .agg(F.map_from_entries(F.collect_set(F.struct("term", "disclosure"))).alias("revealing"))).withColumnRenamed("doc_id", "own_id")
+    told = found.join(own, F.col("doc_id").eqNullSafe(F.col("own_id")), "left")
     in_text = match_spans(F.col("text"), WORD, lambda v: F.map_contains_key("revealing", F.lower(v)))
     apart = F.filter(in_text, lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     told = told.withColumn("terms", F.when(F.col("revealing").isNotNull(), apart).otherwise(F.expr(f"cast(array() as {SPANS})")))
