@@ -21,7 +21,9 @@ from sigwatch.session import map_arrow
 SHINGLE = 5
 BANDS, BAND_ROWS = 8, 3
 SIFT_BITS = 1 << 25
-NEAR_VALUES, LARGE_GROUP = 15, 256
+#: Values of a signature that lines worth comparing share; groups compared pair by pair, by sketches and by texts
+NEAR_VALUES, LARGE_GROUP, SMALL_GROUP = 15, 256, 8
+SMALL_PAIRS = [np.triu_indices(n, 1) for n in range(SMALL_GROUP + 1)]
 
 _MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
 _MIX = np.random.default_rng(6).integers(0, 2**63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -52,7 +54,7 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 
 def signatures(lines: list[str]) -> np.ndarray:
-    """Per line, the keys of its 8 bands and a short sketch of its MinHash signature: 11 numbers of 64 bits.
+    """Per line, the keys of its 8 bands and a short sketch of its MinHash signature, and its number of shingles: 12 numbers.
 
     Each of the 24 values is the least shingle hash after flipping a fixed
     set of bits.  Lines at a Jaccard similarity of 0.8 share one of the 8
@@ -66,7 +68,28 @@ def signatures(lines: list[str]) -> np.ndarray:
     mixed = (least.reshape(-1, BANDS, BAND_ROWS).astype(np.uint64) * _MIX).sum(axis=2, dtype=np.uint64)
     mixed ^= mixed >> np.uint64(29)
     keys = (mixed * np.uint64(0xBF58476D1CE4E5B9) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
-    return np.concatenate([keys, np.ascontiguousarray(least.astype(np.uint8)).view(np.int64)], axis=1)
+    sizes = np.bincount(_line_shingles(found) >> np.uint64(32), minlength=len(lines))
+    return np.concatenate([keys, np.ascontiguousarray(least.astype(np.uint8)).view(np.int64), sizes[:, None]], axis=1)
+
+
+def _line_shingles(found: list[np.ndarray]) -> np.ndarray:
+    """All different shingles of all lines, sorted, each below the number of its line."""
+    owners = np.repeat(np.arange(len(found), dtype=np.uint64), [len(h) for h in found])
+    return distinct(owners << np.uint64(32) | np.concatenate(found))
+
+
+def similar_pairs(lines: list[str], left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs of lines have a Jaccard similarity of ``similarity`` or more; all pairs are compared in one sort."""
+    own = _line_shingles(shingle_hashes(lines))
+    sizes = np.bincount(own >> np.uint64(32), minlength=len(lines))
+    starts, tagged = np.cumsum(sizes) - sizes, []
+    for side in (left, right):
+        n = sizes[side]
+        at = np.arange(n.sum()) + np.repeat(starts[side] - (np.cumsum(n) - n), n)
+        tagged.append(np.repeat(np.arange(len(side), dtype=np.uint64), n) << np.uint64(32) | own[at] & np.uint64(0xFFFFFFFF))
+    both = np.sort(np.concatenate(tagged))
+    shared = np.bincount(both[1:][both[1:] == both[:-1]] >> np.uint64(32), minlength=len(left))
+    return shared >= similarity * (sizes[left] + sizes[right] - shared)
 
 
 def line_id(line: str) -> int:
@@ -80,29 +103,39 @@ def _distinct_lines(batch: pa.RecordBatch) -> dict[str, None]:
                          for line in text.as_py().split("\n") if line.strip(" \t\r\v\f"))
 
 
-def _promising(keys: np.ndarray, lines: np.ndarray, sketches: np.ndarray) -> np.ndarray:
-    """Which rows, sorted by key, share their key with another line whose sketch is near enough.
+def _promising(keys: np.ndarray, sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For rows sorted by key, a number for each set of lines that may be alike, and -1 for lines with no such partner.
 
-    Two lines at a similarity of 0.8 that share a band agree in fewer than 15
-    of the 24 values once in several hundred cases.  Members of large groups
-    all pass, since comparing them pair by pair would cost the square of the
-    group; the exact check decides on them.
+    Two lines at a similarity of 0.8 have sizes within a fifth of each other,
+    and agree in fewer than 15 of the 24 values once in several hundred
+    cases.  Large groups stay whole, since comparing them pair by pair would
+    cost the square of the group; the exact check decides on them.
     """
-    near = np.zeros(len(keys), bool)
+    number, links = np.arange(len(keys)), []
     left = np.flatnonzero(keys[1:] == keys[:-1])
     step = 1
     while len(left):
         right = left + step
         if step > LARGE_GROUP:
-            near |= np.isin(keys, keys[left])
+            whole = np.flatnonzero(np.isin(keys, keys[left]))
+            links.append(np.stack([np.searchsorted(keys, keys[whole]), whole]))
             break
         alike = (sketches[left] == sketches[right]).sum(axis=1) >= NEAR_VALUES
-        alike &= lines[left] != lines[right]
-        near[left[alike]] = near[right[alike]] = True
+        alike &= 5 * np.minimum(sizes[left], sizes[right]) >= 4 * np.maximum(sizes[left], sizes[right])
+        links.append(np.stack([left[alike], right[alike]]))
         step += 1
         left = left[left + step < len(keys)]
         left = left[keys[left] == keys[left + step]]
-    return near
+    if not links:
+        return np.full(len(keys), -1)
+    a, b = np.concatenate(links, axis=1)
+    while (number[a] != number[b]).any():  # the least number spreads along the links
+        least = np.minimum(number[a], number[b])
+        np.minimum.at(number, a, least)
+        np.minimum.at(number, b, least)
+    linked = np.zeros(len(keys), bool)
+    linked[a] = linked[b] = True
+    return np.where(linked, number, -1)
 
 
 def _candidates(docs: DataFrame) -> DataFrame:
@@ -111,7 +144,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     Most bands hold one line and end here.  Bands with the same lines give
     the same group, since its key is made from its lines.
     """
-    names = [f"k{i}" for i in range(BANDS)] + [f"s{i}" for i in range(BANDS * BAND_ROWS // 8)]
+    names = [f"k{i}" for i in range(BANDS)] + [f"s{i}" for i in range(BANDS * BAND_ROWS // 8)] + ["size"]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,8 +166,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
             ready = rows.shape[1] if batch is None else int(np.searchsorted(rows[0], rows[0, -1]))
             held, rows = rows[:, ready:], rows[:, :ready]
             keys, lines = rows[:2]
-            near = _promising(keys, lines, np.ascontiguousarray(rows[2:].T).view(np.uint8))
-            keys, lines = keys[near], lines[near]
+            sets = _promising(keys, np.ascontiguousarray(rows[2:-1].T).view(np.uint8), rows[-1])
+            order = np.lexsort((lines, sets))[np.count_nonzero(sets < 0):]
+            keys, lines = sets[order], lines[order]
             starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
             if len(starts):
                 sizes = np.diff(starts, append=len(keys))
@@ -188,8 +222,26 @@ def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame, similarity: float = 0.8, block_rows: int = 2_000) -> DataFrame:
     """Links ``a, b`` that connect all lines found at ``similarity`` or more, by exact Jaccard of their shingles."""
 
+    def compared(held: list[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs within each of many small groups."""
+        ends = np.cumsum([len(cell) for cell in held])
+        pairs = [np.stack(SMALL_PAIRS[len(cell)]) + end - len(cell) for cell, end in zip(held, ends, strict=True)]
+        left, right = np.concatenate(pairs, axis=1)
+        lines = pa.concat_tables(held)
+        alike = similar_pairs(lines.column("words").to_pylist(), left, right, similarity)
+        ids = lines.column("line").to_numpy()
+        return ids[left[alike]], ids[right[alike]]
+
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for cell in cells(batches, "line"):
+        held = []
+        for cell in chain(cells(batches, "line"), [None]):
+            if cell is not None and len(cell) <= SMALL_GROUP:
+                held.append(cell)
+            if held and (cell is None or len(held) >= 1000):
+                yield compared(held)
+                held = []
+            if cell is None or len(cell) <= SMALL_GROUP:
+                continue
             ids = cell.column("line").to_numpy()
             sets = [distinct(h) for h in shingle_hashes(cell.column("words").to_pylist())]
             sizes = np.array([len(s) for s in sets])

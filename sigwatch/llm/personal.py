@@ -53,14 +53,14 @@ def personal_spans(text: Column) -> Column:
     return F.concat(*[of_kind(kind, pattern) for kind, pattern in PATTERNS.items()])
 
 
-def _words(docs: DataFrame) -> DataFrame:
+def _words(docs: DataFrame, text: str = "text") -> DataFrame:
     """``doc_id, term``: the different words of each text."""
-    return docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    return docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0)))).alias("term"))
 
 
 def _groups_of_copies(texts: DataFrame) -> DataFrame:
-    """``doc_id, group``: texts that are near-copies of each other, by MinHash bands of their word shingles."""
-    words = texts.select("doc_id", F.regexp_extract_all(F.lower("text"), F.lit(r"\S+"), F.lit(0)).alias("words"))
+    """``doc_id, group``: ``masked`` texts that are near-copies of each other, by MinHash bands of their word shingles."""
+    words = texts.select("doc_id", F.regexp_extract_all(F.lower("masked"), F.lit(r"\S+"), F.lit(0)).alias("words"))
     last = F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))
     shingled = words.select("doc_id", F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
         F.slice("words", i + 1, SHINGLE_WORDS))).alias("shingles"))
@@ -102,7 +102,7 @@ def revealing_terms(found: DataFrame, threshold: float, evidence: int) -> DataFr
     known = entities.join(counted, "entity")
     hidden = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(" | ").alias("label")))
     holders = staged(found.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(
-        "doc_id", _masked(F.col("text"), hidden).alias("text")), "holders")
+        "doc_id", _masked(F.col("text"), hidden).alias("masked")), "holders")
     known = staged(known.join(_groups_of_copies(holders), "doc_id"), "known")
     proven = known.groupBy("entity").agg(F.count_distinct("group").alias("groups")).filter(F.col("groups") >= evidence)
     known = known.join(proven.select("entity"), "entity", "left_semi")
@@ -112,7 +112,7 @@ def revealing_terms(found: DataFrame, threshold: float, evidence: int) -> DataFr
     rare = F.col("with_term") <= F.lit(float(n_docs)) * F.exp(-threshold * own) * 1.000001
     # such terms of a document's commonest entity are too common for all its others, and go before they meet them
     commonest = known.groupBy("doc_id").agg(F.max("with_entity").alias("with_entity"))
-    telling = _words(holders).distinct().join(frequency, "term").join(commonest, "doc_id").filter(rare).drop("with_entity")
+    telling = _words(holders, "masked").distinct().join(frequency, "term").join(commonest, "doc_id").filter(rare).drop("with_entity")
     pairs = (telling.join(known, "doc_id").filter(rare)
              .groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("both"), F.count_distinct("group").alias("groups"))
              .filter(F.col("groups") >= evidence))
