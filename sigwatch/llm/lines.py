@@ -22,7 +22,9 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 8, 3
 SIFT_BITS = 1 << 25
 #: Values of a signature that lines worth comparing share; groups compared pair by pair, by sketches and by texts
-NEAR_VALUES, LARGE_GROUP, SMALL_GROUP = 15, 256, 8
+NEAR_VALUES, LARGE_GROUP, SMALL_GROUP = 15, 256, 24
+#: Bytes of text that small groups may bring into one comparison, each line counted for each of its partners
+COMPARED_BYTES = 1 << 22
 SMALL_PAIRS = [np.triu_indices(n, 1) for n in range(SMALL_GROUP + 1)]
 
 _MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
@@ -233,14 +235,17 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, block_rows: int = 2_
         return ids[left[alike]], ids[right[alike]]
 
     def links_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        held = []
+        held, size = [], 0
         for cell in chain(cells(batches, "line"), [None]):
-            if cell is not None and len(cell) <= SMALL_GROUP:
-                held.append(cell)
-            if held and (cell is None or len(held) >= 1000):
+            cost = 0 if cell is None else cell.column("words").nbytes * len(cell)
+            small = cell is not None and len(cell) <= SMALL_GROUP and cost <= COMPARED_BYTES
+            if held and (cell is None or size + cost * small > COMPARED_BYTES):
                 yield compared(held)
-                held = []
-            if cell is None or len(cell) <= SMALL_GROUP:
+                held, size = [], 0
+            if small:
+                held.append(cell)
+                size += cost
+            if small or cell is None:
                 continue
             ids = cell.column("line").to_numpy()
             sets = [distinct(h) for h in shingle_hashes(cell.column("words").to_pylist())]
