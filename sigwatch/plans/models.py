@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sigwatch.functions import times
 from sigwatch.operators import approval
 from sigwatch.schemas import KNOWN_KINDS
-from sigwatch.session import written
+from sigwatch.session import stored_model, written
 from sigwatch.sources.tables import read_signals, read_table
 
 SEED = 7
@@ -91,7 +91,7 @@ def bankruptcy_risk(signals: DataFrame) -> DataFrame:
         assembler.transform(written(observed_months(histories), "model-input")))
     now = histories.where("latest").withColumn("quiet_months", F.least(F.lit(last) - F.col("m"), F.lit(QUIET_CAP)))
     as_of = F.make_date(F.lit(last // 12), F.lit(last % 12 + 1), F.lit(1))
-    return model.transform(assembler.transform(now)).select(
+    return stored_model(histories.sparkSession, model).transform(assembler.transform(now)).select(
         "id_client", as_of.alias("as_of_month"), *RISK_FEATURES, vector_to_array("probability")[1].alias("risk"))
 
 
@@ -124,7 +124,7 @@ def delay_model(train: DataFrame):
         VectorAssembler(inputCols=["kind_oh", "wd_oh", "hour_oh"], outputCol="features"),
         LinearRegression(labelCol="delay_s", weightCol="weight", regParam=0.1, elasticNetParam=0.0),
     ]
-    return Pipeline(stages=stages).fit(written(means, "model-input"))
+    return stored_model(means.sparkSession, Pipeline(stages=stages).fit(written(means, "model-input")))
 
 
 def delay_forecast(warehouse: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def kind_clusters(signals: DataFrame, k: int = CLUSTERS) -> DataFrame:
     mix = written(kind_mix(signals), "model-input")
     data = VectorAssembler(inputCols=SHARE_COLUMNS, outputCol="features").transform(mix)
     model = KMeans(k=k, seed=SEED, maxIter=30, featuresCol="features", predictionCol="cluster").fit(data)
-    return model.transform(data).select("id_client", F.col("cluster").cast("int"), "signals", *SHARE_COLUMNS)
+    return stored_model(data.sparkSession, model).transform(data).select("id_client", F.col("cluster").cast("int"), "signals", *SHARE_COLUMNS)
 
 
 def client_kind_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,6 +54,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_model(spark: SparkSession, model):
+    """``model`` saved to the work folder and read back.
+
+    A freshly trained model holds its training summary and through it the
+    session, which cannot be sent to executors once a job was observed.
+    """
+    path = new_run_dir(spark, "model")
+    model.write().save(path)
+    return type(model).load(path)
+
+
 _SHARED: set[str] = set()
 
 
