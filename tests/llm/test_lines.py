@@ -3,6 +3,8 @@
 import random
 import time
 
+import numpy as np
+
 from sigwatch.llm import lines
 from sigwatch.llm.components import connected_components
 
@@ -46,3 +48,12 @@ def test_time_grows_with_the_number_of_lines(spark):
     found = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert found[1].lines_dropped == 99_999 and found[1].text == "the very same line\nthe end" and found[2].text is None
     assert time.monotonic() - start < 60
+
+
+def test_unlike_lines_leave_a_large_group():
+    """Only the two lines with nearly the same signature need their texts compared."""
+    sketches = np.random.default_rng(3).integers(0, 256, (2_000, 24)).astype(np.uint8)
+    sketches[1_500] = sketches[20]
+    sketches[1_500, :5] += 1
+    sets = lines._promising(np.zeros(2_000, np.int64), sketches, np.full(2_000, 80))
+    assert list(np.flatnonzero(sets >= 0)) == [20, 1_500] and sets[20] == sets[1_500]
