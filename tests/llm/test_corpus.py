@@ -359,6 +359,20 @@ def test_pipeline_keeps_every_text_with_a_letter(spark):
     assert {r.lang for r in corpus_pipeline.identify_language(spark, labelled, "").collect()} == {"en"}
 
 
+def test_pipeline_mixes_by_the_language_of_the_text(spark):
+    """Made-up texts of one source, all but a few labelled; two in Finnish are labelled as English."""
+    rng = random.Random(31)
+    words = {"en": "the river stone with lamp which thought".split(), "fi": "joki kivi lamppu yksi kaksi talossa hyvää".split()}
+    written = ["fi" if i % 10 == 0 else "en" for i in range(400)]
+    rows = [(i, " ".join(rng.choices(words[lang], k=20)), "en" if i in (0, 10) else lang, "web") for i, lang in enumerate(written)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    named = corpus_pipeline.identify_language(spark, docs, "").persist()
+    assert {r.doc_id: r.lang for r in named.collect()} == dict(enumerate(written))
+    taken = [r.lang for r in corpus_pipeline.mix_sources(spark, named, "").collect()]
+    # 600 of 800 possible copies: rare Finnish is taken twice, English fills the rest
+    assert taken.count("fi") == 80 and abs(taken.count("en") - 520) <= 1
+
+
 def test_packing_places_every_token_once(spark):
     rng = random.Random(12)
     texts = [sentence(rng, rng.choice([3, 40, 300, 900, 3000])) + " it's ok <|endoftext|>" for _ in range(150)]
