@@ -396,6 +396,19 @@ def test_packing_places_every_token_once(spark):
     assert len(used) <= sum(r.length for r in rows) / 4096 * 1.03 + 1
 
 
+def test_encoder_forgets_words_met_once(monkeypatch):
+    monkeypatch.setattr(packing, "CACHED_WORDS", 1000)
+    monkeypatch.setattr(packing, "RECENT_WORDS", 1000, raising=False)
+    tokenizer = Tokenizer.from_file(default_tokenizer())
+    tokenizer.encode_special_tokens = True
+    encoder = packing.WordEncoder(default_tokenizer())
+    for first in range(0, 10_000, 500):
+        text = "it's\u00a0so  <|endoftext|> " + " ".join(f"w{n}é" for n in range(first, first + 500)) + "\n\tit's "
+        assert encoder.texts([text, ""]) == [np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), b""]
+    remembered = {word for kept in vars(encoder).values() if isinstance(kept, dict) for word in kept}
+    assert "<|endoftext|>" in remembered and "w0é" not in remembered and len(remembered) < 2000
+
+
 def test_targets_are_filled_and_shared_again():
     assert mixing.fill_targets([100, 100, 100], [3, 1, 2], 450, 2) == [200, pytest.approx(250 / 3), pytest.approx(500 / 3)]
     assert mixing.fill_targets([10, 10], [1, 1], 100, 2) == [20, 20]
