@@ -36,6 +36,46 @@ def test_links_reach_nearly_all_pairs_that_are_alike(spark, monkeypatch):
         assert all(any(root[i] == root[j] for i, j in alike if r in (root[i], root[j])) for r in linked)
 
 
+def test_pairs_of_many_groups_are_those_of_brute_force():
+    """Groups hold the same lines in part, and lines that repeat a shingle; no pair crosses groups."""
+    rng = random.Random(4)
+    base = ["a quiet river runs under the old stone bridge and past the copper harbor in winter", "lamp lamp lamp lamp lamp lamp", "abc", "", "\u00e9t\u00e9 \U0001f600 " * 6]
+    groups = []
+    for n in [2, 24, 3, 7, 2, 12]:
+        made = [list(rng.choice(base)) for _ in range(n)]
+        for line in made:
+            if line and rng.random() < 0.6:
+                line[rng.randrange(len(line))] = rng.choice("xyz")
+        groups.append(["".join(line) for line in made])
+    left, right = lines.similar_pairs([line for group in groups for line in group], [len(group) for group in groups], 0.8)
+    expected, first = set(), 0
+    for group in groups:
+        sets = [shingles(line) for line in group]
+        expected |= {(first + i, first + j) for j in range(len(group)) for i in range(j)
+                     if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+        first += len(group)
+    assert len(expected) > 15 and len(left) == len(expected) and set(zip(left.tolist(), right.tolist(), strict=True)) == expected
+
+
+def test_lines_like_no_other_are_set_aside_early(spark, monkeypatch):
+    """Only lines that repeat, or resemble another, are grouped and joined with their places."""
+    sizes, staged = {}, lines.staged
+
+    def counted(df, name):
+        table = staged(df, name)
+        sizes[name] = table.count()
+        return table
+
+    monkeypatch.setattr(lines, "staged", counted)
+    near = "the harbor office opens at nine in the morning and closes at five in the afternoon"
+    rows = [(i, f"{i * 7919:x} stands alone {i * 104729:x}\n \t\r") for i in range(50)]
+    rows += [(50, near), (51, near + "."), (52, "said twice in all\nsaid twice in all")]
+    found = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert {i: found[i].text for i in range(50)} == dict(rows[:50])
+    assert [found[i].text for i in (50, 51, 52)] == [near, "", "said twice in all"]
+    assert sizes["line-places"] == 54 and sizes["lines"] == 3
+
+
 def test_rows_that_share_an_id_keep_the_lines_only_they_have(spark):
     rows = [(1, "first of its kind\na common line"), (1, "second of its kind\nthird thing that nobody else says"), (2, "a common line")]
     found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
